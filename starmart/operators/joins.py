@@ -113,8 +113,8 @@ def join_left_three_keys(plays: DataFrame, records: DataFrame, song: str = "song
     The record's truncated duration is returned as ``duration``, decimal(18,0).
     """
     rec = records.select(F.col("title").alias("_r_title"),
-                         F.col("artist_name").alias("_r_artist"),
-                         whole_seconds("duration").alias("duration"), *keep)
+                         F.col("artist_name").alias("_r_artist"), *keep,
+                         whole_seconds("duration").alias("duration"))
     out = equi_join(plays, rec, [(F.col(song), F.col("_r_title")),
                                  (F.col(artist), F.col("_r_artist")),
                                  (whole_seconds(length), F.col("duration"))], "left")
