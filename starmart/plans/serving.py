@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from starmart.functions.casts import text_to_double, text_to_integer
 from starmart.operators.merge import upsert_last_wins
 from starmart.operators.relational import clustering_order, filter_non_empty
-from starmart.schemas import RECORD_ARRIVAL
+from starmart.schemas import RECORD_ARRIVAL, S, struct
+from starmart.session import new_run_dir
 from starmart.sinks.files import read_csv_quoted, write_csv_quoted
 from starmart.sinks.layout import layout_partition_cluster
-from starmart.session import new_run_dir
 from starmart.sources.tables import event_csv_rows
-from starmart.schemas import struct, S
 
 EXTRACT_COLUMNS = ["artist", "first_name", "gender", "item_in_session", "last_name", "length",
                    "level", "location", "session_id", "song", "user_id"]
@@ -68,17 +67,19 @@ SERVING_TABLES = [SONG_IN_SESSION, SONG_IN_USER_AND_SESSION, USER_BY_SONG]
 INTEGER_KEYS = {"session_id", "item_in_session", "user_id"}
 
 
-def play_extract(csv_rows: DataFrame) -> DataFrame:
-    """Rows with a non-empty artist (whatever the page), file, line and eleven text columns."""
+def play_extract(csv_rows: DataFrame, order: Sequence[str] = RECORD_ARRIVAL) -> DataFrame:
+    """Rows with a non-empty artist (whatever the page): the ``order`` columns (file
+    and line) and eleven text columns, unchanged."""
     return filter_non_empty(csv_rows, "artist").select(
-        *RECORD_ARRIVAL, *[F.col(src).alias(dst) for dst, src in EXTRACT_SOURCES.items()])
+        *order, *[F.col(src).alias(dst) for dst, src in EXTRACT_SOURCES.items()])
 
 
-def typed_rows(extract: DataFrame, table: Keyed) -> tuple[DataFrame, DataFrame]:
+def typed_rows(extract: DataFrame, table: Keyed, order: Sequence[str] = RECORD_ARRIVAL
+               ) -> tuple[DataFrame, DataFrame]:
     """Parse a table's integer keys (and length) from the extract's text.
 
-    Returns (rows whose keys all parse, quarantine of source_file, line_no,
-    table_name and the offending row).
+    Returns (rows whose keys all parse, with the ``order`` columns; quarantine
+    of the order columns, table_name and the offending row as JSON text).
     """
     parsed = {c: text_to_integer(c) for c in table.key if c in INTEGER_KEYS}
     cols = []
@@ -92,24 +93,24 @@ def typed_rows(extract: DataFrame, table: Keyed) -> tuple[DataFrame, DataFrame]:
     bad = F.lit(False)
     for c, p in parsed.items():
         bad = bad | p.isNull()
-    flagged = extract.select(*RECORD_ARRIVAL, *cols,
+    flagged = extract.select(*order, *cols,
                              bad.alias("_bad"),
                              F.to_json(F.struct(*[F.col(c) for c in EXTRACT_COLUMNS]))
                              .alias("raw"))
     good = flagged.where(~F.col("_bad")).drop("_bad", "raw")
     quarantine = flagged.where(F.col("_bad")).select(
-        *RECORD_ARRIVAL, F.lit(table.name).alias("table_name"), "raw")
+        *order, F.lit(table.name).alias("table_name"), "raw")
     return good, quarantine
 
 
-def keyed_table(extract: DataFrame, table: Keyed, target: DataFrame | None = None
-                ) -> tuple[DataFrame, DataFrame]:
-    """Merge the extract into a serving table, last row per key winning.
+def keyed_table(extract: DataFrame, table: Keyed, target: DataFrame | None = None,
+                order: Sequence[str] = RECORD_ARRIVAL) -> tuple[DataFrame, DataFrame]:
+    """Merge the extract into a serving table, last row per key in ``order`` winning.
 
     Returns (table, quarantine).
     """
-    good, quarantine = typed_rows(extract, table)
-    merged = upsert_last_wins(target, good, table.key, RECORD_ARRIVAL, table.columns)
+    good, quarantine = typed_rows(extract, table, order)
+    merged = upsert_last_wins(target, good, table.key, order, table.columns)
     return merged, quarantine
 
 
