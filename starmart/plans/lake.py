@@ -74,7 +74,8 @@ class LakeWriter:
         return f"{self.root}/{name}"
 
     def songs(self, records: DataFrame) -> DataFrame:
-        write_parquet_partitioned(lake_songs(records), self.path("songs"), SONGS_PARTITIONS)
+        write_parquet_partitioned(lake_songs(records), self.path("songs"), SONGS_PARTITIONS,
+                                  ["song_id"])
         return read_parquet(self.spark, self.path("songs"), schemas.LAKE_SONGS)
 
     def artists(self, records: DataFrame) -> DataFrame:
@@ -86,12 +87,14 @@ class LakeWriter:
         return read_parquet(self.spark, self.path("users"), schemas.LAKE_USERS)
 
     def time(self, events: DataFrame) -> DataFrame:
-        write_parquet_partitioned(lake_time(events), self.path("time"), TIME_PARTITIONS)
+        write_parquet_partitioned(lake_time(events), self.path("time"), TIME_PARTITIONS,
+                                  ["start_time"])
         return read_parquet(self.spark, self.path("time"), schemas.LAKE_TIME)
 
     def songplays(self, events: DataFrame, songs_dataset: DataFrame) -> DataFrame:
         write_parquet_partitioned(lake_songplays(events, songs_dataset),
-                                  self.path("songplays"), TIME_PARTITIONS)
+                                  self.path("songplays"), TIME_PARTITIONS,
+                                  ["start_time", "songplay_id"])
         return read_parquet(self.spark, self.path("songplays"), schemas.LAKE_SONGPLAYS)
 
 
@@ -153,8 +156,8 @@ def write_parquet_partitioned_query(spark: SparkSession, tables_dir: str) -> Dat
     """The songs rows written partitioned by year and artist id, twice; read back."""
     path = new_run_dir(spark, "songs")
     rows = lake_songs(song_records(spark, tables_dir))
-    write_parquet_partitioned(rows, path, SONGS_PARTITIONS)
-    write_parquet_partitioned(rows, path, SONGS_PARTITIONS)
+    write_parquet_partitioned(rows, path, SONGS_PARTITIONS, ["song_id"])
+    write_parquet_partitioned(rows, path, SONGS_PARTITIONS, ["song_id"])
     return read_parquet(spark, path, schemas.LAKE_SONGS).select(*schemas.LAKE_SONGS.fieldNames())
 
 
@@ -162,7 +165,7 @@ def scan_parquet_partitioned_query(spark: SparkSession, tables_dir: str) -> Data
     """Read back the partitioned songs dataset with its declared schema."""
     path = new_run_dir(spark, "songs")
     write_parquet_partitioned(lake_songs(song_records(spark, tables_dir)), path,
-                              SONGS_PARTITIONS)
+                              SONGS_PARTITIONS, ["song_id"])
     return read_parquet(spark, path, schemas.LAKE_SONGS).select(*schemas.LAKE_SONGS.fieldNames())
 
 

@@ -249,6 +249,8 @@ SELECT source_file, line_no, artist, firstName AS first_name, gender,
 FROM event_csv_rows WHERE artist <> ''
 """
 
+WRITTEN_EXTRACT_SQL = f"SELECT {', '.join(EXTRACT_COLUMNS)} FROM ({PLAY_EXTRACT_SQL})"
+
 
 def _last_wins_sql(key: Sequence[str], values: Sequence[str], typed: dict[str, str]) -> str:
     sel = ", ".join(f"{typed.get(c, c)} AS {c}" for c in [*key, *values])

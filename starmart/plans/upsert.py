@@ -256,3 +256,9 @@ FROM listen_events p LEFT JOIN lk
   ON lk.title = p.song AND lk.artist_name = p.artist AND lk.duration = p.length
 WHERE p.page = 'NextSong'
 """
+
+KEY_SERIAL_SQL = """
+SELECT row_number() OVER (ORDER BY source_file, ts, sessionId, itemInSession) AS songplay_id,
+       source_file, ts, sessionId AS session_id, itemInSession AS item_in_session
+FROM listen_events WHERE page = 'NextSong'
+"""

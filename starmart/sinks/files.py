@@ -56,14 +56,18 @@ def write_parquet_overwrite(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
-def write_parquet_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+def write_parquet_partitioned(rows: DataFrame, path: str, columns: Sequence[str],
+                              spread: Sequence[str] = (), partitions: int | None = None) -> None:
     """Replace a Parquet dataset with ``rows``, one folder per value of ``columns``.
 
-    The ``rebalance`` hint shuffles rows by the partition columns so each task
-    writes few folders, and lets adaptive execution split a hot folder (a
-    prolific artist, a busy month) over several tasks and merge tiny ones.
+    Rows are range-partitioned on the folder columns followed by ``spread``
+    columns: each task writes a contiguous run of folders (few open files per
+    task, folders written in parallel), and a hot folder (a prolific artist, a
+    busy month) is split over several tasks by the spread columns instead of
+    landing in one.
     """
-    (rows.hint("rebalance", *columns)
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, *columns, *spread)
      .write.mode("overwrite").partitionBy(*columns).parquet(path))
 
 
@@ -73,7 +77,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     With a declared schema, partition columns come back with their declared
     types: a text id '007' stays '007', and the null partition comes back null.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    # partition columns come back last; restore the declared column order
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
