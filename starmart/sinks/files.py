@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV conventions of the play extract: header, every field in double quotes,
@@ -43,12 +44,16 @@ def write_csv_quoted(rows: DataFrame, path: str, mode: str = "overwrite") -> Non
 def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``write_csv_quoted`` (or any quoted UTF-8 CSV) as text columns.
 
-    An empty quoted field reads back as the empty string, never as null.
+    CSV text has no nulls: an empty field, quoted or not, reads back as the
+    empty string.
     """
     reader = spark.read.schema(schema)
     for k, v in CSV_READ_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
+                       if f.dataType.simpleString() == "string" else F.col(f.name)
+                       for f in schema.fields])
 
 
 def write_parquet_overwrite(rows: DataFrame, path: str) -> None:
