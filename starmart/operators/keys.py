@@ -32,6 +32,13 @@ def key_serial(rows: DataFrame, order: Sequence[str | Column], id_col: str = "so
     ``start`` may be a one-value column expression (for example a scalar
     subquery of a stored maximum) or an integer.
     """
+    return key_serial_counted(rows, order, id_col, start, partitions)[0]
+
+
+def key_serial_counted(rows: DataFrame, order: Sequence[str | Column],
+                       id_col: str = "songplay_id", start: int | Column = 0,
+                       partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``key_serial`` plus the number of rows numbered (known from the offsets)."""
     spark = rows.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,7 +60,7 @@ def key_serial(rows: DataFrame, order: Sequence[str | Column], id_col: str = "so
               if offsets else F.lit(0))
     base = start if isinstance(start, Column) else F.lit(int(start))
     ids = base.cast("bigint") + offset + local + F.lit(1)
-    return with_pos.withColumn(id_col, ids).drop("_mid")
+    return with_pos.withColumn(id_col, ids).drop("_mid"), running
 
 
 def stored_max(table: DataFrame | None, id_col: str) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.casts import blank, text_to_integer
 from starmart.functions.time import calendar_parts, epoch_ms_to_timestamp, weekday
 from starmart.operators.joins import find_song, lookup_first_match, song_lookup
-from starmart.operators.keys import key_serial, stored_max
+from starmart.operators.keys import key_serial, key_serial_counted, stored_max
 from starmart.operators.merge import insert_ignore, upsert_columns, upsert_last_wins
 from starmart.operators.relational import filter_plays
 from starmart.plans.hourly import clean_catalog
@@ -87,14 +87,21 @@ def upsert_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame,
     Song and artist ids come from one catalog row matching title, artist name
     and exact duration, or are null.
     """
+    return songplays_counted(events, song_lookup(songs, artists), start)[0]
+
+
+def songplays_counted(events: DataFrame, lookup: DataFrame, start: int = 0
+                      ) -> tuple[DataFrame, int]:
+    """Fact rows of the plays in ``events`` looked up in a prepared song lookup
+    (see ``song_lookup``), and the number of plays."""
     plays = filter_plays(events).select(*EVENT_ARRIVAL, "song", "artist", "length", "userId",
                                         "level", "location", "userAgent")
-    looked = lookup_first_match(plays, song_lookup(songs, artists))
-    keyed = key_serial(looked, EVENT_ARRIVAL, "songplay_id", start)
+    looked = lookup_first_match(plays, lookup)
+    keyed, n = key_serial_counted(looked, EVENT_ARRIVAL, "songplay_id", start)
     return keyed.select("songplay_id", F.col("ts").alias("start_time"),
                         text_to_integer("userId").alias("user_id"), "level", "song_id",
                         "artist_id", F.col("sessionId").alias("session_id"), "location",
-                        F.col("userAgent").alias("user_agent"))
+                        F.col("userAgent").alias("user_agent")), n
 
 
 def file_date(source_file: str = "source_file"):
