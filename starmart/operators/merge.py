@@ -55,7 +55,7 @@ def insert_ignore(target: DataFrame | None, rows: DataFrame, key: Sequence[str],
     firsts = first_per_key(rows, key, order, cols)
     if target is None:
         return firsts
-    fresh = firsts.join(target.select(*key).distinct(), list(key), "left_anti")
+    fresh = firsts.join(target.select(*key), list(key), "left_anti")
     return target.unionByName(fresh)
 
 

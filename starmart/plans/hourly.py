@@ -87,6 +87,17 @@ def hourly_time(songplays: DataFrame) -> DataFrame:
     return cast_on_insert(computed, schemas.HOURLY_TIME)
 
 
+def plays_by_month_and_level(songplays: DataFrame) -> DataFrame:
+    """Plays per calendar month and subscription level, with listeners and the share of
+    plays matched to the catalog: how much is listened to, by free and paying users."""
+    return (songplays
+            .groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month"),
+                     "level")
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct("user_id").alias("listeners"),
+                 F.count("song_id").alias("matched_plays")))
+
+
 # Queries over the input tables folder.
 
 def hourly_songplays_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +123,11 @@ def hourly_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_time(hourly_songplays_query(spark, tables_dir))
 
 
+def plays_by_month_and_level_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return plays_by_month_and_level(hourly_songplays_query(spark, tables_dir))
+
+
 # DuckDB statements of the same results, over the input tables as views.
 
 CLEAN_CATALOG_SQL = """
@@ -158,3 +174,11 @@ SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour,
        CAST(dayofweek(start_time) AS VARCHAR) AS weekday
 FROM ({HOURLY_SONGPLAYS_SQL})
 """
+
+PLAYS_BY_MONTH_AND_LEVEL_SQL = f"""
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
+       level, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       count(song_id) AS matched_plays
+FROM ({HOURLY_SONGPLAYS_SQL})
+GROUP BY 1, 2, 3
+"""

@@ -72,6 +72,16 @@ def layout_dist_sort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("time")
 
 
+def reset_tables_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five scheduled-run targets after one load and a reset: present and empty."""
+    from starmart.operators.relational import count_rows
+    from starmart.plans.jobs import HOURLY_ORDER, HOURLY_SCHEMAS, run_hourly
+    store = _store(spark, "reset")
+    run_hourly(spark, song_records(spark, tables_dir), listen_events(spark, tables_dir), store)
+    store.reset({t: HOURLY_SCHEMAS[t] for t in HOURLY_ORDER})
+    return count_rows({t: store.read(t) for t in HOURLY_ORDER})
+
+
 def jdbc_table_io(spark: SparkSession, rows: DataFrame, url: str, table: str,
                   properties: dict | None = None) -> DataFrame:
     """Write rows to a database table (replacing its contents), read them back by query."""

@@ -65,15 +65,23 @@ def write_parquet_partitioned(rows: DataFrame, path: str, columns: Sequence[str]
                               spread: Sequence[str] = (), partitions: int | None = None) -> None:
     """Replace a Parquet dataset with ``rows``, one folder per value of ``columns``.
 
-    Rows are range-partitioned on the folder columns followed by ``spread``
-    columns: each task writes a contiguous run of folders (few open files per
-    task, folders written in parallel), and a hot folder (a prolific artist, a
-    busy month) is split over several tasks by the spread columns instead of
-    landing in one.
+    Two ways to lay rows out before the write, both splitting a hot folder (a
+    prolific artist, a busy month) over several tasks:
+
+    * with ``spread`` columns (for layouts with many small folders), rows are
+      range-partitioned on the folder columns then ``spread``: each task writes
+      a contiguous run of folders, all tasks in parallel.  Sampling the ranges
+      reads the input once more, so use it where the input is cheap (a
+      distinct over the catalog), not for a large join result;
+    * without, a ``rebalance`` shuffle on the folder columns: adaptive execution
+      splits skewed partitions and merges small ones, with no extra pass.
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, *columns, *spread)
-     .write.mode("overwrite").partitionBy(*columns).parquet(path))
+    if spread:
+        n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = rows.repartitionByRange(n, *columns, *spread)
+    else:
+        laid_out = rows.hint("rebalance", *columns)
+    laid_out.write.mode("overwrite").partitionBy(*columns).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -61,6 +61,17 @@ class TableStore:
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         self._point(table, path, schema)
 
+    def drop(self, table: str) -> None:
+        """Remove a table from the namespace (its stored versions are left in place)."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
+    def reset(self, tables: dict[str, StructType]) -> None:
+        """Drop every given table and create it again, empty, with its schema."""
+        for table in tables:
+            self.drop(table)
+        for table, schema in tables.items():
+            self.create(table, schema)
+
     def replace(self, table: str, rows: DataFrame, schema: StructType | None = None) -> None:
         """Replace a table's rows: write a new version, then switch to it."""
         schema = schema or (self.schema(table) if self.exists(table) else rows.schema)

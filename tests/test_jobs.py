@@ -121,3 +121,8 @@ def test_restage_replaces_rather_than_appends(spark, sf_small):
     staged = table_ops.restage_table_query(spark, sf_small)
     from starmart.plans.table_queries import stage_json_paths_query
     assert staged.count() == stage_json_paths_query(spark, sf_small).count()
+
+
+def test_reset_tables_leaves_empty_typed_tables(spark, sf_small):
+    counts = _counts(table_ops.reset_tables_query(spark, sf_small))
+    assert counts == {"songplays": 0, "users": 0, "songs": 0, "artists": 0, "time": 0}

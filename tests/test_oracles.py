@@ -12,6 +12,8 @@ CASES = [
     ("hourly_songs", hourly.hourly_songs_query, hourly.HOURLY_SONGS_SQL),
     ("hourly_artists", hourly.hourly_artists_query, hourly.HOURLY_ARTISTS_SQL),
     ("hourly_time", hourly.hourly_time_query, hourly.HOURLY_TIME_SQL),
+    ("plays_by_month_and_level", hourly.plays_by_month_and_level_query,
+     hourly.PLAYS_BY_MONTH_AND_LEVEL_SQL),
     ("upsert_songs", upsert.upsert_songs_query, upsert.UPSERT_SONGS_SQL),
     ("upsert_artists", upsert.upsert_artists_query, upsert.UPSERT_ARTISTS_SQL),
     ("upsert_users", upsert.upsert_users_query, upsert.UPSERT_USERS_SQL),
