@@ -27,6 +27,9 @@ SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
+# Plays that tie on arrival order are numbered by their remaining fields, so ids
+# never depend on how rows happen to be laid out.
+PLAY_TIEBREAK = ["song", "artist", "length", "userId", "level", "location", "userAgent"]
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                     "session_id", "location", "user_agent"]
 
@@ -94,10 +97,10 @@ def songplays_counted(events: DataFrame, lookup: DataFrame, start: int = 0
                       ) -> tuple[DataFrame, int]:
     """Fact rows of the plays in ``events`` looked up in a prepared song lookup
     (see ``song_lookup``), and the number of plays."""
-    plays = filter_plays(events).select(*EVENT_ARRIVAL, "song", "artist", "length", "userId",
-                                        "level", "location", "userAgent")
+    plays = filter_plays(events).select(*EVENT_ARRIVAL, *PLAY_TIEBREAK)
     looked = lookup_first_match(plays, lookup)
-    keyed, n = key_serial_counted(looked, EVENT_ARRIVAL, "songplay_id", start)
+    keyed, n = key_serial_counted(looked, [*EVENT_ARRIVAL, *PLAY_TIEBREAK], "songplay_id",
+                                  start)
     return keyed.select("songplay_id", F.col("ts").alias("start_time"),
                         text_to_integer("userId").alias("user_id"), "level", "song_id",
                         "artist_id", F.col("sessionId").alias("session_id"), "location",
@@ -254,8 +257,10 @@ lk AS (
     SELECT s.*, a.artist_name, row_number() OVER (PARTITION BY s.title, a.artist_name,
         s.duration ORDER BY s.song_id, s.artist_id) AS rn
     FROM s JOIN a ON s.artist_id = a.artist_id) WHERE rn = 1)
-SELECT row_number() OVER (ORDER BY p.source_file, p.ts, p.sessionId, p.itemInSession)
-           AS songplay_id,
+SELECT row_number() OVER (ORDER BY p.source_file, p.ts, p.sessionId, p.itemInSession,
+           p.song NULLS FIRST, p.artist NULLS FIRST, p.length NULLS FIRST,
+           p.userId NULLS FIRST, p.level NULLS FIRST, p.location NULLS FIRST,
+           p.userAgent NULLS FIRST) AS songplay_id,
        p.ts AS start_time, TRY_CAST(trim(p.userId) AS INTEGER) AS user_id, p.level,
        lk.song_id, lk.artist_id, p.sessionId AS session_id, p.location,
        p.userAgent AS user_agent

@@ -64,8 +64,10 @@ def test_matches_reference_sql(spark, cons, dataset, name, query, sql):
     assert_same_rows(query(spark, tables), cons[dataset], sql)
 
 
-def test_upsert_songplays_matches_where_arrival_is_strict(spark, cons, sf_small):
-    assert_same_rows(upsert.upsert_songplays_query(spark, sf_small), cons["sf0.001"],
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_upsert_songplays_numbers_in_total_arrival_order(spark, cons, dataset):
+    tables = f"{data_root()}/{dataset}"
+    assert_same_rows(upsert.upsert_songplays_query(spark, tables), cons[dataset],
                      upsert.UPSERT_SONGPLAYS_SQL)
 
 
