@@ -47,10 +47,16 @@ def scan_json_files(spark: SparkSession, folder: str, schema: StructType = EVENT
                      .alias("source_file"), *schema.fieldNames())
 
 
+def is_object(text: Column, parsed: Column) -> Column:
+    """True when the text parsed as JSON and is an object (not a number, array or
+    string); blank and cut-off lines are not."""
+    return parsed.isNotNull() & F.ltrim(text).startswith("{")
+
+
 def well_formed(line: Column | str) -> Column:
-    """True when the text is one complete JSON value (blank and cut-off lines are not)."""
+    """True when the text is one complete JSON object."""
     text = F.col(line) if isinstance(line, str) else line
-    return F.try_parse_json(text).isNotNull()
+    return is_object(text, F.try_parse_json(text))
 
 
 def scan_json_schema(lines: DataFrame, schema: StructType = EVENT_SCHEMA,
@@ -95,10 +101,10 @@ def stage_json_paths(lines: DataFrame, paths: list[tuple[int, str, str]],
     types = {f.name: f.dataType for f in schema.fields}
     parsed = lines.select(*where, F.col(line).alias("_line"),
                           F.try_parse_json(F.col(line)).alias("_v"))
-    staged = parsed.where(F.col("_v").isNotNull()).select(
+    good = is_object(F.col("_line"), F.col("_v"))
+    staged = parsed.where(good).select(
         *[_path_value(F.col("_v"), p, types[c], c).alias(c) for _, p, c in ordered])
-    quarantine = parsed.where(F.col("_v").isNull()).select(
-        *where, F.col("_line").alias("line"))
+    quarantine = parsed.where(~good).select(*where, F.col("_line").alias("line"))
     return staged.select(*schema.fieldNames()), quarantine
 
 

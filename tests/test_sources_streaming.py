@@ -40,7 +40,7 @@ def test_json_lines_with_declared_schema(spark):
              json.dumps({**_event(2, 11, 0, 1767571283202), "userId": 39}),
              json.dumps({**_event(3, 12, 0, 1767571283203), "extra": 1}),
              '{"ts": 1767571283204.5, "sessionId": 13}',
-             '{"artist": "cut', "", "   "]
+             '{"artist": "cut', "", "   ", "5", "[1, 2]"]
     df = spark.createDataFrame([(i + 1, line) for i, line in enumerate(lines)],
                                "line_no int, line string")
     out = scan_json_schema(df, keep=("line_no",)).orderBy("line_no").collect()
@@ -51,7 +51,7 @@ def test_json_lines_with_declared_schema(spark):
     staged, bad = stage_json_paths(df.withColumn("source_file", F.lit("f")), paths,
                                    schemas.STAGING_EVENTS)
     rows = staged.collect()
-    assert len(rows) == 4 and sorted(r["line_no"] for r in bad.collect()) == [5, 6, 7]
+    assert len(rows) == 4 and sorted(r["line_no"] for r in bad.collect()) == [5, 6, 7, 8, 9]
     assert {r["userid"] for r in rows} == {1, 39, 3, None}
 
 
