@@ -50,7 +50,7 @@ def scan_json_files(spark: SparkSession, folder: str, schema: StructType = EVENT
 def is_object(text: Column, parsed: Column) -> Column:
     """True when the text parsed as JSON and is an object (not a number, array or
     string); blank and cut-off lines are not."""
-    return parsed.isNotNull() & F.ltrim(text).startswith("{")
+    return F.coalesce(parsed.isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
 
 
 def well_formed(line: Column | str) -> Column:
