@@ -4,19 +4,31 @@ Parquet tables have no MERGE, DELETE or TRUNCATE for external data, so every
 change other than an append is written as a new version folder and the table
 is then pointed at it.  A failed write leaves the table on its previous
 version, and no write ever overwrites a folder its own plan is still reading.
+
+Each switch to a new version is also recorded in a small log under the root
+(``_versions``: table, folder, schema, layout, time).  A store opened on the
+same root by a later application registers the latest version of every table
+again, so jobs find their tables without a persistent metastore.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.casts import cast_on_insert
+from starmart.schemas import I, L, S, struct
 
 LOAD_MODES = ("insert", "delete")
+VERSIONS = struct(("table_name", S), ("path", S), ("schema_json", S), ("bucket_column", S),
+                  ("sort_columns", S), ("buckets", I), ("committed_ms", L))
 
 
 class TableStore:
@@ -28,6 +40,51 @@ class TableStore:
         self.database = database or f"starmart_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{self.root}/_catalog'")
+        self._restore()
+
+    # version log
+
+    def _log(self, table: str, path: str, schema: StructType, bucket_column: str | None = None,
+             sort_columns: Sequence[str] = (), buckets: int | None = None) -> None:
+        row = (table, path, schema.json(), bucket_column, ",".join(sort_columns), buckets,
+               time.time_ns() // 1_000_000)
+        self.spark.createDataFrame([row], VERSIONS).coalesce(1).write.mode("append") \
+            .parquet(f"{self.root}/_versions")
+
+    def _restore(self) -> None:
+        """Register the latest logged version of every table absent from the catalog."""
+        try:
+            log = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/_versions")
+            latest = (log.groupBy("table_name")
+                      .agg(F.max_by(F.struct(*VERSIONS.fieldNames()), "committed_ms")
+                           .alias("v"))
+                      .select("v.*").collect())
+        except AnalysisException:
+            return
+        for v in latest:
+            if self.exists(v["table_name"]) or not v["path"]:
+                continue
+            schema = StructType.fromJson(json.loads(v["schema_json"]))
+            self._register(v["table_name"], v["path"], schema, v["bucket_column"],
+                           [c for c in (v["sort_columns"] or "").split(",") if c],
+                           v["buckets"])
+
+    def _register(self, table: str, path: str, schema: StructType,
+                  bucket_column: str | None = None, sort_columns: Sequence[str] = (),
+                  buckets: int | None = None) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if bucket_column:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            sort = ", ".join(f"`{c}`" for c in sort_columns)
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({cols}) USING parquet "
+                           f"CLUSTERED BY (`{bucket_column}`) "
+                           + (f"SORTED BY ({sort}) " if sort else "")
+                           + f"INTO {buckets} BUCKETS LOCATION '{path}'")
+        else:
+            self.spark.catalog.createTable(f"{self.database}.{table}", path=path,
+                                           source="parquet", schema=schema)
+
+    # tables
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -49,9 +106,8 @@ class TableStore:
 
     def _point(self, table: str, path: str, schema: StructType) -> None:
         # Dropping an external table keeps its files; the new version is complete.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.catalog.createTable(f"{self.database}.{table}", path=path,
-                                       source="parquet", schema=schema)
+        self._register(table, path, schema)
+        self._log(table, path, schema)
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table with ``schema`` when it is absent."""
@@ -64,6 +120,7 @@ class TableStore:
     def drop(self, table: str) -> None:
         """Remove a table from the namespace (its stored versions are left in place)."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self._log(table, "", StructType([]))
 
     def reset(self, tables: dict[str, StructType]) -> None:
         """Drop every given table and create it again, empty, with its schema."""
@@ -106,8 +163,10 @@ class TableStore:
         from starmart.sinks.layout import save_dist_sort
         if self.exists(table):
             rows = cast_on_insert(rows, self.schema(table))
+        path = f"{self.root}/{table}/bucketed"
         save_dist_sort(rows, f"{self.database}.{table}", dist_key, sort_key, buckets, mode,
-                       path=f"{self.root}/{table}/bucketed")
+                       path=path)
+        self._log(table, path, self.schema(table), dist_key, sort_key, buckets)
 
     def save_sorted(self, table: str, rows: DataFrame, sort_key: Sequence[str],
                     mode: str = "append") -> None:
@@ -115,8 +174,9 @@ class TableStore:
         from starmart.sinks.layout import save_dist_sort
         if self.exists(table):
             rows = cast_on_insert(rows, self.schema(table))
-        save_dist_sort(rows, f"{self.database}.{table}", None, sort_key, mode=mode,
-                       path=f"{self.root}/{table}/sorted")
+        path = f"{self.root}/{table}/sorted"
+        save_dist_sort(rows, f"{self.database}.{table}", None, sort_key, mode=mode, path=path)
+        self._log(table, path, self.schema(table))
 
 
 def jdbc_write(rows: DataFrame, url: str, table: str, properties: dict | None = None,

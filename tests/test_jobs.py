@@ -24,6 +24,8 @@ def test_upsert_rerun_keeps_dimensions_and_doubles_facts(spark, sf_small):
     first = _counts(jobs.run_upsert(spark, records, events, store))
     assert first["songs"] == upsert.upsert_songs(records).count()
     assert first["songplays"] == upsert.filter_plays(events).count()
+    # the second run opens the store again, as a later application would
+    store = TableStore(spark, store.root)
     second = _counts(jobs.run_upsert(spark, records, events, store))
     assert second["songplays"] == 2 * first["songplays"]
     for t in ("songs", "artists", "users", "time"):
@@ -55,6 +57,7 @@ def test_hourly_rerun_doubles_targets_not_staging(spark, sf_small):
     store = TableStore(spark, new_run_dir(spark, "t-hourly"))
     first = _counts(jobs.run_hourly(spark, records, events, store))
     staged = store.read("staging_events").count()
+    store = TableStore(spark, store.root)
     second = _counts(jobs.run_hourly(spark, records, events, store))
     assert {t: 2 * n for t, n in first.items()} == second
     assert store.read("staging_events").count() == staged == events.count()
@@ -72,6 +75,7 @@ def test_warehouse_rerun_appends_and_continues_keys(spark, sf_small):
     records, events = song_records(spark, sf_small), listen_events(spark, sf_small)
     store = TableStore(spark, new_run_dir(spark, "t-wh"))
     first = _counts(jobs.run_warehouse(spark, records, events, store))
+    store = TableStore(spark, store.root)
     second = _counts(jobs.run_warehouse(spark, records, events, store))
     for t in ("songs", "artists", "users", "time", "songplays"):
         assert second[t] == 2 * first[t]
