@@ -167,3 +167,18 @@ def test_incremental_serving_equals_batch(spark):
     from starmart.streaming.serving import ServingState
     sis = ServingState(spark, f"{base}/tables").current("song_in_session").collect()
     assert [(r["artist"], r["song"]) for r in sis] == [("W", "s4")]
+
+
+def test_file_count_and_first_records(spark):
+    from starmart.sources.files import count_files, scan_first_records
+    root = tempfile.mkdtemp(prefix="starmart-songs-")
+    one = {"song_id": "S1", "title": "Tide", "artist_id": "A1", "artist_name": "Blue",
+           "artist_location": "", "artist_latitude": None, "artist_longitude": None,
+           "duration": 200.5, "year": 0, "num_songs": 1}
+    two = {**one, "song_id": "S2", "title": "Other"}
+    _write(f"{root}/song_data/A/B/C/TRA.json", [json.dumps(one)])
+    _write(f"{root}/song_data/A/B/D/TRB.json", [json.dumps(two), json.dumps(one)])
+    assert count_files(spark, f"{root}/song_data").collect()[0][0] == 2
+    rows = {r["source_file"]: r["song_id"] for r in
+            scan_first_records(spark, f"{root}/song_data").collect()}
+    assert rows == {"song_data/A/B/C/TRA.json": "S1", "song_data/A/B/D/TRB.json": "S2"}
