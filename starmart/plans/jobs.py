@@ -21,7 +21,7 @@ from starmart.functions.casts import text_to_integer
 from starmart.operators.keys import stored_max
 from starmart.operators.quality import check_scalar, gate
 from starmart.operators.relational import count_rows
-from starmart.plans import hourly, serving, upsert, warehouse
+from starmart.plans import hourly, lake, serving, upsert, warehouse
 from starmart.plans.lake import LakeWriter
 from starmart.sinks.layout import sorted_ranges
 from starmart.sinks.tables import TableStore
@@ -231,3 +231,36 @@ def run_lake_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_hourly_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_hourly(spark, song_records(spark, tables_dir), listen_events(spark, tables_dir),
                       _store(spark, "hourly"))
+
+
+# DuckDB statements of the job reports (row counts after one run on empty tables).
+
+def _counts_sql(parts: dict[str, str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM ({sql})"
+                              for t, sql in parts.items())
+
+
+_PLAYS_SQL = "SELECT * FROM listen_events WHERE page = 'NextSong'"
+_SERVING_PARTS = {"song_in_session": serving.SONG_IN_SESSION_SQL,
+                  "song_in_user_and_session": serving.SONG_IN_USER_AND_SESSION_SQL,
+                  "user_by_song": serving.USER_BY_SONG_SQL}
+
+RUN_UPSERT_SQL = _counts_sql({
+    "songs": upsert.UPSERT_SONGS_SQL, "artists": upsert.UPSERT_ARTISTS_SQL,
+    "users": upsert.UPSERT_USERS_SQL, "time": upsert.UPSERT_TIME_SQL, "songplays": _PLAYS_SQL})
+RUN_HOURLY_SQL = _counts_sql({
+    "songplays": hourly.HOURLY_SONGPLAYS_SQL, "users": hourly.HOURLY_USERS_SQL,
+    "songs": hourly.HOURLY_SONGS_SQL, "artists": hourly.HOURLY_ARTISTS_SQL,
+    "time": hourly.HOURLY_TIME_SQL})
+RUN_WAREHOUSE_SQL = _counts_sql({
+    "staging_events": "SELECT * FROM listen_events", "staging_songs": "SELECT * FROM song_records",
+    "songs": warehouse.WAREHOUSE_SONGS_SQL, "artists": warehouse.WAREHOUSE_ARTISTS_SQL,
+    "users": warehouse.WAREHOUSE_USERS_SQL, "time": warehouse.WAREHOUSE_TIME_SQL,
+    "songplays": warehouse.WAREHOUSE_FACT_TUPLES_SQL})
+RUN_LAKE_SQL = _counts_sql({
+    "songs": lake.LAKE_SONGS_SQL, "artists": warehouse.WAREHOUSE_ARTISTS_SQL,
+    "users": lake.LAKE_USERS_SQL, "time": lake.LAKE_TIME_SQL,
+    "songplays": lake.LAKE_SONGPLAYS_NO_ID_SQL})
+RUN_SERVING_SQL = _counts_sql({"play_extract": serving.PLAY_EXTRACT_SQL, **_SERVING_PARTS})
+INCREMENTAL_LOAD_SQL = RUN_UPSERT_SQL
+INCREMENTAL_SERVING_SQL = _counts_sql(_SERVING_PARTS)

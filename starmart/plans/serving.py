@@ -272,3 +272,40 @@ SONG_IN_SESSION_SQL = _last_wins_sql(SONG_IN_SESSION.key, SONG_IN_SESSION.values
 SONG_IN_USER_AND_SESSION_SQL = _last_wins_sql(SONG_IN_USER_AND_SESSION.key,
                                               SONG_IN_USER_AND_SESSION.values, _TYPED)
 USER_BY_SONG_SQL = _last_wins_sql(USER_BY_SONG.key, USER_BY_SONG.values, _TYPED)
+
+
+def _busiest_sql(table_sql: str, key: Sequence[str]) -> str:
+    keys = ", ".join(key)
+    return (f"SELECT {keys} FROM ({table_sql}) GROUP BY {keys} "
+            f"ORDER BY count(*) DESC, {keys} LIMIT 1")
+
+
+CLUSTERING_ORDER_SQL = f"""
+SELECT item_in_session, artist, song, length FROM ({SONG_IN_SESSION_SQL})
+WHERE session_id = ({_busiest_sql(SONG_IN_SESSION_SQL, ["session_id"])})
+ORDER BY item_in_session
+"""
+
+QUERY_SESSION_ITEM_SQL = f"""
+WITH t AS ({SONG_IN_SESSION_SQL}),
+top AS ({_busiest_sql(SONG_IN_SESSION_SQL, ["session_id"])})
+SELECT artist, song, length FROM t
+WHERE session_id = (SELECT session_id FROM top)
+  AND item_in_session = (SELECT min(item_in_session) FROM t
+                         WHERE session_id = (SELECT session_id FROM top))
+"""
+
+QUERY_SESSION_PLAYLIST_SQL = f"""
+WITH t AS ({SONG_IN_USER_AND_SESSION_SQL}),
+top AS ({_busiest_sql(SONG_IN_USER_AND_SESSION_SQL, ["user_id", "session_id"])})
+SELECT t.item_in_session, t.artist, t.song, t.first_name, t.last_name
+FROM t JOIN top ON t.user_id = top.user_id AND t.session_id = top.session_id
+ORDER BY t.item_in_session
+"""
+
+QUERY_SONG_LISTENERS_SQL = f"""
+WITH t AS ({USER_BY_SONG_SQL}),
+top AS ({_busiest_sql(USER_BY_SONG_SQL, ["song"])})
+SELECT t.user_id, t.first_name, t.last_name FROM t JOIN top ON t.song = top.song
+ORDER BY t.user_id
+"""

@@ -143,3 +143,34 @@ def check_width_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged_songs = stage_json_auto(song_records(spark, tables_dir))
     return check_width({"staging_events": staged_events, "staging_songs": staged_songs}, 256)
 
+
+
+# DuckDB statements of the same results.
+
+def _hourly_targets_sql() -> dict[str, str]:
+    from starmart.plans.hourly import (HOURLY_ARTISTS_SQL, HOURLY_SONGPLAYS_SQL,
+                                       HOURLY_SONGS_SQL, HOURLY_TIME_SQL, HOURLY_USERS_SQL)
+    return {"songplays": HOURLY_SONGPLAYS_SQL, "users": HOURLY_USERS_SQL,
+            "songs": HOURLY_SONGS_SQL, "artists": HOURLY_ARTISTS_SQL, "time": HOURLY_TIME_SQL}
+
+
+CHECK_SCALAR_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS observed, CAST(0 AS BIGINT) AS expected, "
+    f"count(*) <> 0 AS passed FROM ({sql})" for t, sql in _hourly_targets_sql().items())
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_count "
+    f"FROM ({_hourly_targets_sql()[t]})"
+    for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+
+CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, "
+    + (f"strftime({key[0]}, '%Y-%m-%d %H:%M:%S')" if key[0] == "start_time"
+       else f"CAST({key[0]} AS VARCHAR)")
+    + f" AS key_value, count(*) AS occurrences FROM ({_hourly_targets_sql()[t]}) "
+    f"GROUP BY {key[0]} HAVING count(*) > 1"
+    for t, key in DECLARED_KEYS.items())
+
+RESET_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS row_count"
+    for t in ("songplays", "users", "songs", "artists", "time"))

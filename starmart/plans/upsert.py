@@ -243,7 +243,7 @@ FROM (SELECT DISTINCT ts, make_timestamp(ts * 1000) AS t
       FROM listen_events WHERE page = 'NextSong')
 """
 
-UPSERT_SONGPLAYS_SQL = """
+SONG_LOOKUP_SQL = """
 WITH s AS (
   SELECT song_id, title, artist_id, duration FROM (
     SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn
@@ -257,6 +257,11 @@ lk AS (
     SELECT s.*, a.artist_name, row_number() OVER (PARTITION BY s.title, a.artist_name,
         s.duration ORDER BY s.song_id, s.artist_id) AS rn
     FROM s JOIN a ON s.artist_id = a.artist_id) WHERE rn = 1)
+SELECT * FROM lk
+"""
+
+UPSERT_SONGPLAYS_SQL = f"""
+WITH lk AS ({SONG_LOOKUP_SQL})
 SELECT row_number() OVER (ORDER BY p.source_file, p.ts, p.sessionId, p.itemInSession,
            p.song NULLS FIRST, p.artist NULLS FIRST, p.length NULLS FIRST,
            p.userId NULLS FIRST, p.level NULLS FIRST, p.location NULLS FIRST,
@@ -274,3 +279,31 @@ SELECT row_number() OVER (ORDER BY source_file, ts, sessionId, itemInSession) AS
        source_file, ts, sessionId AS session_id, itemInSession AS item_in_session
 FROM listen_events WHERE page = 'NextSong'
 """
+
+LOOKUP_FIRST_MATCH_SQL = f"""
+WITH lk AS ({SONG_LOOKUP_SQL})
+SELECT p.source_file, p.ts, p.sessionId AS session_id, p.itemInSession AS item_in_session,
+       p.song, p.artist, p.length, lk.song_id, lk.artist_id
+FROM listen_events p LEFT JOIN lk
+  ON lk.title = p.song AND lk.artist_name = p.artist AND lk.duration = p.length
+WHERE p.page = 'NextSong'
+"""
+
+FIND_SONG_SQL = f"""
+WITH s AS ({UPSERT_SONGS_SQL}), a AS ({UPSERT_ARTISTS_SQL}),
+f AS (SELECT title, artist_name, duration FROM song_records
+      WHERE song_id IS NOT NULL AND artist_id IS NOT NULL
+      ORDER BY source_file, line_no LIMIT 1)
+SELECT s.song_id, s.artist_id FROM s JOIN a ON s.artist_id = a.artist_id
+JOIN f ON s.title = f.title AND a.name = f.artist_name AND s.duration = f.duration
+"""
+
+_LAST_WINS_VALUES = ["source_file", "artist", "auth", "firstName", "gender", "lastName",
+                     "length", "level", "location", "method", "page", "registration", "song",
+                     "status", "ts", "userAgent", "userId"]
+UPSERT_LAST_WINS_SQL = (
+    "SELECT source_file, " + ", ".join(EVENT_COLUMNS) + " FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY "
+    "source_file DESC, ts DESC, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in _LAST_WINS_VALUES)
+    + ") AS rn FROM listen_events) WHERE rn = 1")
