@@ -20,7 +20,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def normalize(v):
     if v is None:
         return None
     if isinstance(v, float):
@@ -41,11 +41,11 @@ def _norm(v):
 
 
 def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    return Counter(tuple(normalize(v) for v in r) for r in df.collect())
 
 
 def duck_rows(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+    return Counter(tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall())
 
 
 def assert_same_rows(df, con, sql: str):
