@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.casts import text_to_integer
-from starmart.operators.keys import stored_max
+from starmart.operators.joins import song_lookup
 from starmart.operators.quality import check_scalar, gate
 from starmart.operators.relational import count_rows
 from starmart.plans import hourly, lake, serving, upsert, warehouse
@@ -70,9 +70,11 @@ def run_upsert(spark: SparkSession, records: DataFrame, events: DataFrame,
     store.replace("artists", upsert.upsert_artists(records, store.read("artists")))
     store.replace("users", upsert.upsert_users(events, store.read("users")))
     store.replace("time", upsert.upsert_time(events, store.read("time")))
-    start = stored_max(store.read("songplays"), "songplay_id")
-    facts = upsert.upsert_songplays(events, store.read("songs"), store.read("artists"), start)
+    start = store.last_id("songplays", "songplay_id")
+    lookup = song_lookup(store.read("songs"), store.read("artists"))
+    facts, plays = upsert.songplays_counted(events, lookup, start)
     store.append("songplays", facts)
+    store.log_last_id("songplays", start + plays)
     return _report(store, STAR_TABLES)
 
 
@@ -142,9 +144,10 @@ def run_warehouse(spark: SparkSession, records: DataFrame, events: DataFrame,
     store.save_sorted("artists", warehouse.warehouse_artists(songs_in), ["artist_id"])
     store.save_sorted("users", warehouse.warehouse_users(log_in), ["user_id"])
     store.save_sorted("time", warehouse.warehouse_time(log_in), ["start_time"])
-    start = stored_max(store.read_if_exists("songplays"), "songplay_id")
-    facts = warehouse.warehouse_songplays(log_in, songs_in, start)
+    start = store.last_id("songplays", "songplay_id") if store.exists("songplays") else 0
+    facts, n = warehouse.warehouse_songplays_counted(log_in, songs_in, start)
     store.save_bucketed("songplays", facts, "artist_id", ["start_time"], buckets)
+    store.log_last_id("songplays", start + n)
     return _report(store, ["staging_events", "staging_songs", *STAR_TABLES])
 
 

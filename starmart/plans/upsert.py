@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.casts import blank, text_to_integer
 from starmart.functions.time import calendar_parts, epoch_ms_to_timestamp, weekday
 from starmart.operators.joins import find_song, lookup_first_match, song_lookup
-from starmart.operators.keys import key_serial, key_serial_counted, stored_max
+from starmart.operators.keys import key_serial, key_serial_counted
 from starmart.operators.merge import insert_ignore, upsert_columns, upsert_last_wins
 from starmart.operators.relational import filter_plays
 from starmart.plans.hourly import clean_catalog
@@ -190,9 +190,8 @@ def key_serial_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays numbered in two loads: early files first, later files continue the count."""
     early, late = split_by_file_date(listen_events(spark, tables_dir), SPLIT_DAY)
     cols = ["source_file", "ts", "sessionId", "itemInSession"]
-    first = key_serial(filter_plays(early).select(*cols), EVENT_ARRIVAL)
-    second = key_serial(filter_plays(late).select(*cols), EVENT_ARRIVAL,
-                        start=stored_max(first, "songplay_id"))
+    first, n = key_serial_counted(filter_plays(early).select(*cols), EVENT_ARRIVAL)
+    second = key_serial(filter_plays(late).select(*cols), EVENT_ARRIVAL, start=n)
     return first.unionByName(second).select(
         "songplay_id", "source_file", "ts", F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"))

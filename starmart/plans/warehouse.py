@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.casts import text_to_integer
 from starmart.functions.time import calendar_parts, epoch_ms_to_second, weekday
 from starmart.operators.joins import join_title_artist
-from starmart.operators.keys import key_serial
+from starmart.operators.keys import key_serial_counted
 from starmart.operators.relational import filter_not_null, filter_plays
 from starmart.session import use_utc
 from starmart.sources.tables import listen_events, song_records
@@ -76,9 +76,15 @@ def warehouse_fact_tuples(events: DataFrame, records: DataFrame) -> DataFrame:
 
 def warehouse_songplays(events: DataFrame, records: DataFrame, start: int = 0) -> DataFrame:
     """Matched, distinct fact tuples numbered ``start + 1 .. start + N``."""
+    return warehouse_songplays_counted(events, records, start)[0]
+
+
+def warehouse_songplays_counted(events: DataFrame, records: DataFrame, start: int = 0
+                                ) -> tuple[DataFrame, int]:
+    """``warehouse_songplays`` and N, the number of fact rows numbered."""
     tuples = warehouse_fact_tuples(events, records)
-    keyed = key_serial(tuples, FACT_TUPLE, "songplay_id", start)
-    return keyed.select("songplay_id", *FACT_TUPLE)
+    keyed, n = key_serial_counted(tuples, FACT_TUPLE, "songplay_id", start)
+    return keyed.select("songplay_id", *FACT_TUPLE), n
 
 
 # Queries over the input tables folder.

@@ -27,6 +27,7 @@ from starmart.functions.casts import cast_on_insert
 from starmart.schemas import I, L, S, struct
 
 LOAD_MODES = ("insert", "delete")
+SEQUENCES = struct(("table_name", S), ("last_id", L), ("committed_ms", L))
 VERSIONS = struct(("table_name", S), ("path", S), ("schema_json", S), ("bucket_column", S),
                   ("sort_columns", S), ("buckets", I), ("committed_ms", L))
 
@@ -84,6 +85,33 @@ class TableStore:
             self.spark.catalog.createTable(f"{self.database}.{table}", path=path,
                                            source="parquet", schema=schema)
 
+    # serial keys
+
+    def last_id(self, table: str, id_col: str) -> int:
+        """The largest id stored in ``table`` (0 when empty).
+
+        The last id is logged after every append; only rows above the logged
+        value are then searched.  That filter reaches the Parquet reader, whose
+        row-group statistics skip every row group at or below it, so the cost no
+        longer grows with the table; and the answer stays exact when a run stopped
+        after appending but before logging.
+        """
+        hint = 0
+        try:
+            log = self.spark.read.schema(SEQUENCES).parquet(f"{self.root}/_sequences")
+            row = (log.where(F.col("table_name") == table)
+                   .agg(F.max_by("last_id", "committed_ms")).first())
+            hint = int(row[0]) if row and row[0] is not None else 0
+        except AnalysisException:
+            pass
+        newer = self.read(table).where(F.col(id_col) > F.lit(hint)).agg(F.max(id_col)).first()[0]
+        return max(hint, int(newer)) if newer is not None else hint
+
+    def log_last_id(self, table: str, last_id: int) -> None:
+        row = (table, int(last_id), time.time_ns() // 1_000_000)
+        self.spark.createDataFrame([row], SEQUENCES).coalesce(1).write.mode("append") \
+            .parquet(f"{self.root}/_sequences")
+
     # tables
 
     def name(self, table: str) -> str:

@@ -130,3 +130,16 @@ def test_restage_replaces_rather_than_appends(spark, sf_small):
 def test_reset_tables_leaves_empty_typed_tables(spark, sf_small):
     counts = _counts(table_ops.reset_tables_query(spark, sf_small))
     assert counts == {"songplays": 0, "users": 0, "songs": 0, "artists": 0, "time": 0}
+
+
+def test_last_id_is_exact_when_the_log_lags(spark):
+    store = TableStore(spark, new_run_dir(spark, "t-seq"))
+    rows = spark.range(1, 101).withColumnRenamed("id", "songplay_id")
+    store.create("facts", rows.schema)
+    assert store.last_id("facts", "songplay_id") == 0
+    store.append("facts", rows)
+    assert store.last_id("facts", "songplay_id") == 100
+    store.log_last_id("facts", 100)
+    store.append("facts", spark.range(101, 131).withColumnRenamed("id", "songplay_id"))
+    # the log still says 100: the filtered scan finds the newer rows
+    assert TableStore(spark, store.root).last_id("facts", "songplay_id") == 130
