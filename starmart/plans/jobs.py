@@ -26,7 +26,7 @@ from starmart.plans.lake import LakeWriter
 from starmart.sinks.layout import sorted_ranges
 from starmart.sinks.tables import TableStore
 from starmart.session import new_run_dir, use_utc
-from starmart.sources.json_files import stage_json_auto
+from starmart.sources.json_files import scan_json_files, stage_json_auto
 from starmart.sources.tables import event_csv_rows, listen_events, song_records
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
@@ -163,6 +163,15 @@ def run_lake(spark: SparkSession, records: DataFrame, events: DataFrame, root: s
     return count_rows(outputs)
 
 
+def run_lake_from_files(spark: SparkSession, song_dir: str, log_dir: str, root: str
+                        ) -> DataFrame:
+    """``run_lake`` fed from raw file trees: the catalog's JSON record files and the
+    log's JSON-lines files, each read once with its declared schema."""
+    records = scan_json_files(spark, song_dir, schemas.SONG_SCHEMA, name_depth=5)
+    events = scan_json_files(spark, log_dir, schemas.EVENT_SCHEMA, name_depth=4)
+    return run_lake(spark, records, events, root)
+
+
 # Scheduled (hourly) job.
 
 HOURLY_SCHEMAS = {"songplays": schemas.HOURLY_SONGPLAYS, "users": schemas.HOURLY_USERS,

@@ -182,3 +182,20 @@ def test_file_count_and_first_records(spark):
     rows = {r["source_file"]: r["song_id"] for r in
             scan_first_records(spark, f"{root}/song_data").collect()}
     assert rows == {"song_data/A/B/C/TRA.json": "S1", "song_data/A/B/D/TRB.json": "S2"}
+
+
+def test_lake_job_from_file_trees(spark):
+    from starmart.plans.jobs import run_lake_from_files
+    root = tempfile.mkdtemp(prefix="starmart-lake-")
+    song = {"song_id": "S1", "title": "Tide", "artist_id": "A1", "artist_name": "Blue",
+            "artist_location": "", "artist_latitude": None, "artist_longitude": None,
+            "duration": 200.5, "year": 0, "num_songs": 1}
+    _write(f"{root}/song_data/A/B/C/TRA.json", [json.dumps(song)])
+    _write(f"{root}/song_data/A/B/D/TRB.json", [json.dumps({**song, "artist_id": "A2"})])
+    _write(f"{root}/log_data/2026/01/2026-01-05-events-00.json",
+           [json.dumps(_event(1, 10, 0, 1767600000000)),
+            json.dumps(_event(2, 11, 0, 1767600001000, song="Other")), '{"cut'])
+    counts = {r[0]: r[1] for r in run_lake_from_files(
+        spark, f"{root}/song_data", f"{root}/log_data", f"{root}/out").collect()}
+    # one play matches two songs of the same title (two artists)
+    assert counts == {"songs": 2, "artists": 2, "users": 2, "time": 2, "songplays": 2}
