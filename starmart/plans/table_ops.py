@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.operators.quality import check_not_null, check_primary_key, check_scalar, check_width
+from starmart.operators.relational import count_rows
 from starmart.plans import hourly, upsert, warehouse
+from starmart.plans.jobs import HOURLY_ORDER, HOURLY_SCHEMAS, run_hourly
 from starmart.session import new_run_dir, use_utc
 from starmart.sinks.tables import TableStore, jdbc_query, jdbc_write
 from starmart.sources.json_files import read_paths, stage_json_auto, stage_json_paths
@@ -74,8 +76,6 @@ def layout_dist_sort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reset_tables_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five scheduled-run targets after one load and a reset: present and empty."""
-    from starmart.operators.relational import count_rows
-    from starmart.plans.jobs import HOURLY_ORDER, HOURLY_SCHEMAS, run_hourly
     store = _store(spark, "reset")
     run_hourly(spark, song_records(spark, tables_dir), listen_events(spark, tables_dir), store)
     store.reset({t: HOURLY_SCHEMAS[t] for t in HOURLY_ORDER})
@@ -148,10 +148,9 @@ def check_width_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements of the same results.
 
 def _hourly_targets_sql() -> dict[str, str]:
-    from starmart.plans.hourly import (HOURLY_ARTISTS_SQL, HOURLY_SONGPLAYS_SQL,
-                                       HOURLY_SONGS_SQL, HOURLY_TIME_SQL, HOURLY_USERS_SQL)
-    return {"songplays": HOURLY_SONGPLAYS_SQL, "users": HOURLY_USERS_SQL,
-            "songs": HOURLY_SONGS_SQL, "artists": HOURLY_ARTISTS_SQL, "time": HOURLY_TIME_SQL}
+    return {"songplays": hourly.HOURLY_SONGPLAYS_SQL, "users": hourly.HOURLY_USERS_SQL,
+            "songs": hourly.HOURLY_SONGS_SQL, "artists": hourly.HOURLY_ARTISTS_SQL,
+            "time": hourly.HOURLY_TIME_SQL}
 
 
 CHECK_SCALAR_SQL = " UNION ALL ".join(
