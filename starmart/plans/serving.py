@@ -180,23 +180,36 @@ def write_csv_quoted_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_extract(spark, path)
 
 
+def store_keyed(spark: SparkSession, extract: DataFrame, table: Keyed, root: str
+                ) -> DataFrame:
+    """Build one serving table, store it grouped by partition key and ordered by
+    clustering key, store its quarantine beside it, and return the stored table."""
+    rows, quarantine = keyed_table(extract, table)
+    quarantine.write.mode("overwrite").parquet(f"{root}/{table.name}_quarantine")
+    return layout_partition_cluster(rows, f"{root}/{table.name}", table.partition_key,
+                                     table.clustering_key)
+
+
 def song_in_session_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return song_in_session(_extract(spark, tables_dir))
+    return store_keyed(spark, _extract(spark, tables_dir), SONG_IN_SESSION,
+                       new_run_dir(spark, "serving"))
 
 
 def song_in_user_and_session_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return song_in_user_and_session(_extract(spark, tables_dir))
+    return store_keyed(spark, _extract(spark, tables_dir), SONG_IN_USER_AND_SESSION,
+                       new_run_dir(spark, "serving"))
 
 
 def user_by_song_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_by_song(_extract(spark, tables_dir))
+    return store_keyed(spark, _extract(spark, tables_dir), USER_BY_SONG,
+                       new_run_dir(spark, "serving"))
 
 
 def layout_partition_cluster_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """song_in_session stored grouped by session and ordered by item, read back."""
     path = new_run_dir(spark, "song_in_session")
     t = SONG_IN_SESSION
-    return layout_partition_cluster(song_in_session_query(spark, tables_dir), path,
+    return layout_partition_cluster(song_in_session(_extract(spark, tables_dir)), path,
                                     t.partition_key, t.clustering_key)
 
 
@@ -205,7 +218,7 @@ def clustering_order_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = song_in_session_query(spark, tables_dir)
     top = busiest_key(table, ["session_id"])
     if top is None:
-        return table.select("item_in_session", "artist", "song", "length").limit(0)
+        return table.select("item_in_session", "artist", "song", "length").where("false")
     return clustering_order(table, {"session_id": top["session_id"]}, ["item_in_session"],
                             ["item_in_session", "artist", "song", "length"])
 
@@ -215,7 +228,7 @@ def query_session_item_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = song_in_session_query(spark, tables_dir)
     top = busiest_key(table, ["session_id"])
     if top is None:
-        return table.select("artist", "song", "length").limit(0)
+        return table.select("artist", "song", "length").where("false")
     first_item = (table.where(F.col("session_id") == top["session_id"])
                   .agg(F.min("item_in_session")).first()[0])
     return query_session_item(table, top["session_id"], first_item)
@@ -227,7 +240,7 @@ def query_session_playlist_query(spark: SparkSession, tables_dir: str) -> DataFr
     top = busiest_key(table, ["user_id", "session_id"])
     if top is None:
         return table.select("item_in_session", "artist", "song", "first_name",
-                            "last_name").limit(0)
+                            "last_name").where("false")
     return query_session_playlist(table, top["user_id"], top["session_id"])
 
 
@@ -236,7 +249,7 @@ def query_song_listeners_query(spark: SparkSession, tables_dir: str) -> DataFram
     table = user_by_song_query(spark, tables_dir)
     top = busiest_key(table, ["song"])
     if top is None:
-        return table.select("user_id", "first_name", "last_name").limit(0)
+        return table.select("user_id", "first_name", "last_name").where("false")
     return query_song_listeners(table, top["song"])
 
 

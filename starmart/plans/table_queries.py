@@ -24,7 +24,8 @@ from starmart.operators.relational import (count_rows, distinct_rows, filter_non
 from starmart.plans.hourly import clean_catalog
 from starmart.plans.warehouse import warehouse_time
 from starmart.schemas import CSV_FIELDS
-from starmart.session import use_utc
+from starmart.session import new_run_dir, use_utc
+from starmart.sinks.tables import TableStore
 from starmart.sources.json_files import (read_paths, scan_json_schema, stage_json_auto,
                                          stage_json_paths)
 from starmart.sources.tables import (event_csv_rows, event_json_paths, listen_events,
@@ -181,7 +182,10 @@ def cast_text_to_number(csv_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def cast_text_to_number_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cast_text_to_number(event_csv_rows(spark, tables_dir))[0]
+    """Typed CSV log rows; rows with unparsable numbers are stored in a quarantine."""
+    good, quarantine = cast_text_to_number(event_csv_rows(spark, tables_dir))
+    quarantine.write.mode("overwrite").parquet(new_run_dir(spark, "number-quarantine"))
+    return good
 
 
 def key_md5_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,12 +208,23 @@ def scan_json_schema_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_json_paths_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """staging_events staged from the JSON log lines by the path list, as stored;
+    blank and malformed lines are stored in a quarantine with file and line."""
+    store = TableStore(spark, new_run_dir(spark, "staging"))
     paths = read_paths(event_json_paths(spark, tables_dir))
-    return stage_json_paths(log_lines(spark, tables_dir), paths, schemas.STAGING_EVENTS)[0]
+    staged, quarantine = stage_json_paths(log_lines(spark, tables_dir), paths,
+                                          schemas.STAGING_EVENTS)
+    store.replace("staging_events", staged, schemas.STAGING_EVENTS)
+    store.replace("quarantine", quarantine)
+    return store.read("staging_events")
 
 
 def stage_json_auto_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_json_auto(song_records(spark, tables_dir))
+    """staging_songs staged from the catalog records, as stored (a rerun replaces it)."""
+    store = TableStore(spark, new_run_dir(spark, "staging"))
+    store.replace("staging_songs", stage_json_auto(song_records(spark, tables_dir)),
+                  schemas.STAGING_SONGS)
+    return store.read("staging_songs")
 
 
 # DuckDB statements of the same results.

@@ -162,7 +162,7 @@ def find_song_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = (clean_catalog(records).orderBy(*RECORD_ARRIVAL)
              .select("title", "artist_name", "duration").first())
     if first is None:
-        return songs.join(artists, "artist_id").select("song_id", "artist_id").limit(0)
+        return songs.join(artists, "artist_id").select("song_id", "artist_id").where("false")
     return find_song(songs, artists, first["title"], first["artist_name"], first["duration"])
 
 
