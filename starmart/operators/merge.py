@@ -51,12 +51,18 @@ def insert_ignore(target: DataFrame | None, rows: DataFrame, key: Sequence[str],
     are first reduced to one per key, then only keys absent from the target
     are added: a left anti join that shuffles just the target's key columns.
     """
-    cols = list(target.columns) if target is not None else list(columns or rows.columns)
-    firsts = first_per_key(rows, key, order, cols)
     if target is None:
-        return firsts
-    fresh = firsts.join(target.select(*key), list(key), "left_anti")
-    return target.unionByName(fresh)
+        return first_per_key(rows, key, order, list(columns or rows.columns))
+    return target.unionByName(new_keys_only(target, rows, key, order))
+
+
+def new_keys_only(target: DataFrame, rows: DataFrame, key: Sequence[str],
+                  order: Sequence[str]) -> DataFrame:
+    """The rows ``insert_ignore`` would add: the earliest new row of every key the
+    target does not hold yet.  Appending them is the whole merge, so a load never
+    rewrites stored rows, and running it again adds nothing."""
+    firsts = first_per_key(rows, key, order, list(target.columns))
+    return firsts.join(target.select(*key), list(key), "left_anti")
 
 
 def upsert_columns(target: DataFrame | None, rows: DataFrame, key: Sequence[str],

@@ -56,9 +56,11 @@ def run_upsert(spark: SparkSession, records: DataFrame, events: DataFrame,
     """Load the catalog, then the log, into the five upsert tables.
 
     Catalog records with a null song or artist id go to a quarantine table.
-    Dimensions are merged with the stored rows (first row wins; level
-    follows the latest play) and written as new versions; facts are appended
-    with serial keys continuing from the stored maximum.
+    Songs, artists and time keep the first row per key, so only keys not yet
+    stored are appended (stored rows are never rewritten, and a rerun adds
+    nothing); users, whose level follows the latest play, are merged and
+    written as a new version; facts are appended with serial keys continuing
+    from the stored maximum.
     """
     for t in STAR_TABLES:
         store.create(t, UPSERT_SCHEMAS[t])
@@ -66,10 +68,10 @@ def run_upsert(spark: SparkSession, records: DataFrame, events: DataFrame,
     bad = records.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
     store.append("quarantine_songs", bad)
 
-    store.replace("songs", upsert.upsert_songs(records, store.read("songs")))
-    store.replace("artists", upsert.upsert_artists(records, store.read("artists")))
+    store.append("songs", upsert.new_songs(records, store.read("songs")))
+    store.append("artists", upsert.new_artists(records, store.read("artists")))
     store.replace("users", upsert.upsert_users(events, store.read("users")))
-    store.replace("time", upsert.upsert_time(events, store.read("time")))
+    store.append("time", upsert.new_time(events, store.read("time")))
     start = store.last_id("songplays", "songplay_id")
     lookup = song_lookup(store.read("songs"), store.read("artists"))
     facts, plays = upsert.songplays_counted(events, lookup, start)

@@ -16,7 +16,8 @@ from starmart.functions.casts import blank, text_to_integer
 from starmart.functions.time import calendar_parts, epoch_ms_to_timestamp, weekday
 from starmart.operators.joins import find_song, lookup_first_match, song_lookup
 from starmart.operators.keys import key_serial, key_serial_counted
-from starmart.operators.merge import insert_ignore, upsert_columns, upsert_last_wins
+from starmart.operators.merge import (insert_ignore, new_keys_only, upsert_columns,
+                                      upsert_last_wins)
 from starmart.operators.relational import filter_plays
 from starmart.plans.hourly import clean_catalog
 from starmart.schemas import EVENT_ARRIVAL, EVENT_COLUMNS, RECORD_ARRIVAL
@@ -34,20 +35,39 @@ SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id",
                     "session_id", "location", "user_agent"]
 
 
-def upsert_songs(records: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """One songs row per song id from its first clean record; stored rows never change."""
-    rows = clean_catalog(records).select(*SONG_COLUMNS, *RECORD_ARRIVAL)
-    return insert_ignore(target, rows, ["song_id"], RECORD_ARRIVAL, SONG_COLUMNS)
+def song_rows(records: DataFrame) -> DataFrame:
+    """Clean catalog records as songs rows, with their arrival-order columns."""
+    return clean_catalog(records).select(*SONG_COLUMNS, *RECORD_ARRIVAL)
 
 
-def upsert_artists(records: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """One artists row per artist id from its first clean record."""
-    rows = clean_catalog(records).select(
+def artist_rows(records: DataFrame) -> DataFrame:
+    """Clean catalog records as artists rows, with their arrival-order columns."""
+    return clean_catalog(records).select(
         "artist_id", F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"), *RECORD_ARRIVAL)
-    return insert_ignore(target, rows, ["artist_id"], RECORD_ARRIVAL, ARTIST_COLUMNS)
+
+
+def upsert_songs(records: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """One songs row per song id from its first clean record; stored rows never change."""
+    return insert_ignore(target, song_rows(records), ["song_id"], RECORD_ARRIVAL, SONG_COLUMNS)
+
+
+def upsert_artists(records: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """One artists row per artist id from its first clean record."""
+    return insert_ignore(target, artist_rows(records), ["artist_id"], RECORD_ARRIVAL,
+                         ARTIST_COLUMNS)
+
+
+def new_songs(records: DataFrame, target: DataFrame) -> DataFrame:
+    """Songs rows of ids not stored yet (to append)."""
+    return new_keys_only(target, song_rows(records), ["song_id"], RECORD_ARRIVAL)
+
+
+def new_artists(records: DataFrame, target: DataFrame) -> DataFrame:
+    """Artists rows of ids not stored yet (to append)."""
+    return new_keys_only(target, artist_rows(records), ["artist_id"], RECORD_ARRIVAL)
 
 
 def user_rows(events: DataFrame) -> DataFrame:
@@ -76,11 +96,17 @@ def time_rows(ts: DataFrame) -> DataFrame:
 
 def upsert_time(events: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """One row per distinct play millisecond, keyed by the raw epoch value; Monday is 0."""
-    fresh = time_rows(filter_plays(events).select("ts").distinct())
     if target is None:
-        return fresh
-    fresh = fresh.join(target.select("start_time"), "start_time", "left_anti")
-    return target.unionByName(fresh)
+        return time_rows(filter_plays(events).select("ts").distinct())
+    return target.unionByName(new_time(events, target))
+
+
+def new_time(events: DataFrame, target: DataFrame) -> DataFrame:
+    """Time rows of play milliseconds not stored yet (to append).  Keys are
+    compared before calendar parts are computed."""
+    fresh = (filter_plays(events).select(F.col("ts").alias("start_time")).distinct()
+             .join(target.select("start_time"), "start_time", "left_anti"))
+    return time_rows(fresh.withColumnRenamed("start_time", "ts"))
 
 
 def upsert_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame,
