@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.quality import check_not_null, check_primary_key, check_scalar, check_width
@@ -18,8 +19,10 @@ from starmart.plans import hourly, upsert, warehouse
 from starmart.plans.jobs import HOURLY_ORDER, HOURLY_SCHEMAS, run_hourly
 from starmart.session import new_run_dir, use_utc
 from starmart.sinks.tables import TableStore, jdbc_query, jdbc_write
-from starmart.sources.json_files import read_paths, stage_json_auto, stage_json_paths
-from starmart.sources.tables import event_json_paths, listen_events, log_lines, song_records
+from starmart.plans.table_queries import CSV_NUMBERS, cast_text_to_number, number_sql
+from starmart.sources.json_files import read_paths, stage_json_auto, stage_json_paths, well_formed
+from starmart.sources.tables import (event_csv_rows, event_json_paths, listen_events, log_lines,
+                                     song_records)
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
@@ -104,6 +107,36 @@ def jdbc_table_io_query(spark: SparkSession, tables_dir: str, url: str | None =
     return jdbc_table_io(spark, users, url, "users")
 
 
+def quarantine_report(records: DataFrame, csv_rows: DataFrame, lines: DataFrame
+                      ) -> DataFrame:
+    """Rows each load rejects, per input table, reason and source file.
+
+    Catalog records without a song or artist id (not loaded by the keyed and
+    scheduled builds), CSV log rows with non-number text in a numeric field,
+    and JSON log lines that are not one JSON object (blank or cut off).  Each
+    part is one filtered count per file, a partial aggregate.
+    """
+    parts = [
+        records.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
+        .select(F.lit("song_records").alias("table_name"),
+                F.lit("missing song or artist id").alias("reason"), "source_file"),
+        cast_text_to_number(csv_rows)[1]
+        .select(F.lit("event_csv_rows").alias("table_name"),
+                F.lit("unparsable number").alias("reason"), "source_file"),
+        lines.where(~well_formed("line"))
+        .select(F.lit("log_lines").alias("table_name"),
+                F.lit("not a JSON object").alias("reason"), "source_file"),
+    ]
+    rejected = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return (rejected.groupBy("table_name", "reason", "source_file")
+            .agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def quarantine_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine_report(song_records(spark, tables_dir), event_csv_rows(spark, tables_dir),
+                             log_lines(spark, tables_dir))
+
+
 def hourly_targets(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The five targets of one scheduled run on empty tables."""
     use_utc(spark)
@@ -173,3 +206,23 @@ CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
 RESET_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS row_count"
     for t in ("songplays", "users", "songs", "artists", "time"))
+
+
+def _quarantine_sql() -> str:
+    bad_number = " OR ".join(f"(trim({src}) <> '' AND ({number_sql(src, kind)}) IS NULL)"
+                             for src, _, kind in CSV_NUMBERS)
+    return f"""
+SELECT table_name, reason, source_file, count(*) AS row_count FROM (
+  SELECT 'song_records' AS table_name, 'missing song or artist id' AS reason, source_file
+  FROM song_records WHERE song_id IS NULL OR artist_id IS NULL
+  UNION ALL
+  SELECT 'event_csv_rows', 'unparsable number', source_file FROM event_csv_rows
+  WHERE {bad_number}
+  UNION ALL
+  SELECT 'log_lines', 'not a JSON object', source_file FROM log_lines
+  WHERE NOT coalesce(json_valid(line) AND ltrim(line) LIKE '{{%', false))
+GROUP BY 1, 2, 3
+"""
+
+
+QUARANTINE_REPORT_SQL = _quarantine_sql()

@@ -310,7 +310,7 @@ FROM song_records
 """
 
 
-def _num_sql(field: str, kind: str) -> str:
+def number_sql(field: str, kind: str) -> str:
     t = f"trim({field})"
     if kind == "double":
         return f"CASE WHEN {t} = '' THEN NULL ELSE TRY_CAST({t} AS DOUBLE) END"
@@ -322,7 +322,7 @@ def _num_sql(field: str, kind: str) -> str:
 
 CAST_TEXT_TO_NUMBER_SQL = (
     "SELECT source_file, line_no, "
-    + ", ".join(f"{_num_sql(src, kind)} AS {dst}" for src, dst, kind in CSV_NUMBERS)
+    + ", ".join(f"{number_sql(src, kind)} AS {dst}" for src, dst, kind in CSV_NUMBERS)
     + " FROM event_csv_rows WHERE "
-    + " AND ".join(f"NOT (trim({src}) <> '' AND ({_num_sql(src, kind)}) IS NULL)"
+    + " AND ".join(f"NOT (trim({src}) <> '' AND ({number_sql(src, kind)}) IS NULL)"
                    for src, _, kind in CSV_NUMBERS))

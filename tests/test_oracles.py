@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import hourly, lake, serving, table_queries as q, upsert, warehouse
+from starmart.plans import hourly, lake, serving, table_ops, table_queries as q, upsert, warehouse
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
 
@@ -14,6 +14,7 @@ CASES = [
     ("hourly_time", hourly.hourly_time_query, hourly.HOURLY_TIME_SQL),
     ("plays_by_month_and_level", hourly.plays_by_month_and_level_query,
      hourly.PLAYS_BY_MONTH_AND_LEVEL_SQL),
+    ("quarantine_report", table_ops.quarantine_report_query, table_ops.QUARANTINE_REPORT_SQL),
     ("upsert_songs", upsert.upsert_songs_query, upsert.UPSERT_SONGS_SQL),
     ("upsert_artists", upsert.upsert_artists_query, upsert.UPSERT_ARTISTS_SQL),
     ("upsert_users", upsert.upsert_users_query, upsert.UPSERT_USERS_SQL),
