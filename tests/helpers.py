@@ -20,13 +20,13 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalize(v):
+def normalize(v, digits: int = 9):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return f"{v:.9g}"
+        return f"{v:.{digits}g}"
     if isinstance(v, decimal.Decimal):
         return f"{v:f}".rstrip("0").rstrip(".") if "." in f"{v:f}" else f"{v:f}"
     if isinstance(v, dt.datetime):
@@ -40,16 +40,18 @@ def normalize(v):
     return v
 
 
-def spark_rows(df) -> Counter:
-    return Counter(tuple(normalize(v) for v in r) for r in df.collect())
+def spark_rows(df, digits: int = 9) -> Counter:
+    return Counter(tuple(normalize(v, digits) for v in r) for r in df.collect())
 
 
-def duck_rows(con, sql: str) -> Counter:
-    return Counter(tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall())
+def duck_rows(con, sql: str, digits: int = 9) -> Counter:
+    return Counter(tuple(normalize(v, digits) for v in r) for r in con.execute(sql).fetchall())
 
 
-def assert_same_rows(df, con, sql: str):
-    got, want = spark_rows(df), duck_rows(con, sql)
+def assert_same_rows(df, con, sql: str, digits: int = 9):
+    """Equal row multisets; floats compared to ``digits`` significant digits (sums of
+    doubles depend on the order they are added in)."""
+    got, want = spark_rows(df, digits), duck_rows(con, sql, digits)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starmart.plans import hourly, lake, serving, table_ops, table_queries as q, upsert, warehouse
+from starmart.plans import (activity, hourly, lake, serving, table_ops, table_queries as q,
+                            upsert, warehouse)
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
 
@@ -15,6 +16,8 @@ CASES = [
     ("plays_by_month_and_level", hourly.plays_by_month_and_level_query,
      hourly.PLAYS_BY_MONTH_AND_LEVEL_SQL),
     ("quarantine_report", table_ops.quarantine_report_query, table_ops.QUARANTINE_REPORT_SQL),
+    ("listen_sessions", activity.listen_sessions_query, activity.LISTEN_SESSIONS_SQL),
+    ("skew_report", activity.skew_report_query, activity.SKEW_REPORT_SQL),
     ("upsert_songs", upsert.upsert_songs_query, upsert.UPSERT_SONGS_SQL),
     ("upsert_artists", upsert.upsert_artists_query, upsert.UPSERT_ARTISTS_SQL),
     ("upsert_users", upsert.upsert_users_query, upsert.UPSERT_USERS_SQL),
@@ -51,6 +54,7 @@ CASES = [
     "join_left_three_keys", "stage_json_auto", "cast_text_to_number"]]
 
 DATASETS = ["sf0.001", "odd"]
+SUMMED = {"listen_sessions"}
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +66,8 @@ def cons():
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, cons, dataset, name, query, sql):
     tables = f"{data_root()}/{dataset}"
-    assert_same_rows(query(spark, tables), cons[dataset], sql)
+    digits = 6 if name in SUMMED else 9
+    assert_same_rows(query(spark, tables), cons[dataset], sql, digits)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
