@@ -26,7 +26,8 @@ def key_serial(rows: DataFrame, order: Sequence[str | Column], id_col: str = "so
     2. Checkpoint to the shared folder, so the sampled range bounds and row
        positions are fixed even if a task is retried on another executor.
     3. Count rows per partition (one small row per partition reaches the
-       driver), turn the counts into offsets, and number each row as its
+       driver), turn the counts into offsets, broadcast that table (its size
+       is bounded by the partition count) and number each row as its
        partition's offset plus its position in the partition.
 
     ``start`` may be a one-value column expression (for example a scalar
@@ -50,17 +51,18 @@ def key_serial_counted(rows: DataFrame, order: Sequence[str | Column],
               .agg(F.count(F.lit(1)).alias("n")).collect())
     by_part = {int(r["p"]): int(r["n"]) for r in counts}
     offsets, running = [], 0
-    for p in range(max(by_part, default=-1) + 1):
-        offsets.append(running)
-        running += by_part.get(p, 0)
-    part = F.shiftright("_mid", _LOCAL_BITS)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    offset = (F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"),
-                           (part + 1).cast("int"))
-              if offsets else F.lit(0))
+    for p in sorted(by_part):
+        offsets.append((p, running))
+        running += by_part[p]
+    # One row per partition: its size is bounded by the partition count, so the
+    # offsets table is broadcast explicitly instead of inlined into the plan.
+    table = spark.createDataFrame(offsets or [(0, 0)], "_p bigint, _offset bigint")
     base = start if isinstance(start, Column) else F.lit(int(start))
-    ids = base.cast("bigint") + offset + local + F.lit(1)
-    return with_pos.withColumn(id_col, ids).drop("_mid"), running
+    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    joined = with_pos.join(F.broadcast(table),
+                           F.shiftright("_mid", _LOCAL_BITS) == F.col("_p"), "inner")
+    ids = base.cast("bigint") + F.col("_offset") + local + F.lit(1)
+    return joined.withColumn(id_col, ids).drop("_p", "_offset", "_mid"), running
 
 
 def stored_max(table: DataFrame | None, id_col: str) -> int:
