@@ -21,8 +21,9 @@ SKEW_DIMENSIONS = {"listener": "userId", "title": "song", "file": "source_file"}
 
 def listen_sessions(events: DataFrame) -> DataFrame:
     """Per session: events, plays, distinct songs played, first and last event, seconds
-    played (to the millisecond).  One partial aggregate per session; no row of a
-    session is gathered."""
+    played (summed exactly as decimals of five places, the precision lengths are
+    delivered in).  One partial aggregate per session; no row of a session is
+    gathered."""
     play = F.col("page") == F.lit(PLAY_PAGE)
     return (events.groupBy(F.col("sessionId").alias("session_id"))
             .agg(F.count(F.lit(1)).alias("events"),
@@ -30,7 +31,8 @@ def listen_sessions(events: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(play, F.col("song"))).alias("songs"),
                  epoch_ms_to_timestamp(F.min("ts")).alias("first_event"),
                  epoch_ms_to_timestamp(F.max("ts")).alias("last_event"),
-                 F.round(F.sum(F.when(play, F.col("length"))), 3).alias("seconds_played")))
+                 F.sum(F.when(play, F.col("length").cast("decimal(18,5)")))
+                 .alias("seconds_played")))
 
 
 def skew_report(events: DataFrame, top: int = 10,
@@ -79,7 +81,8 @@ SELECT sessionId AS session_id, count(*) AS events,
        count(DISTINCT CASE WHEN page = 'NextSong' THEN song END) AS songs,
        make_timestamp(min(ts) * 1000) AS first_event,
        make_timestamp(max(ts) * 1000) AS last_event,
-       round(sum(CASE WHEN page = 'NextSong' THEN length END), 3) AS seconds_played
+       sum(CASE WHEN page = 'NextSong' THEN CAST(length AS DECIMAL(18,5)) END)
+           AS seconds_played
 FROM listen_events GROUP BY sessionId
 """
 
