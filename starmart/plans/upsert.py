@@ -9,6 +9,8 @@ keys are dense serial numbers that continue from the stored maximum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +72,13 @@ def new_artists(records: DataFrame, target: DataFrame) -> DataFrame:
     return new_keys_only(target, artist_rows(records), ["artist_id"], RECORD_ARRIVAL)
 
 
-def user_rows(events: DataFrame) -> DataFrame:
+def user_rows(events: DataFrame, arrival: Sequence[str] = EVENT_ARRIVAL) -> DataFrame:
     """Plays by a logged-in listener as user rows, with the arrival-order columns."""
     plays = filter_plays(events).where(~blank("userId"))
     return plays.select(text_to_integer("userId").alias("user_id"),
                         F.col("firstName").alias("first_name"),
                         F.col("lastName").alias("last_name"), "gender", "level",
-                        *EVENT_ARRIVAL).where(F.col("user_id").isNotNull())
+                        *arrival).where(F.col("user_id").isNotNull())
 
 
 def upsert_users(events: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -119,14 +121,13 @@ def upsert_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame,
     return songplays_counted(events, song_lookup(songs, artists), start)[0]
 
 
-def songplays_counted(events: DataFrame, lookup: DataFrame, start: int = 0
-                      ) -> tuple[DataFrame, int]:
+def songplays_counted(events: DataFrame, lookup: DataFrame, start: int = 0,
+                      arrival: Sequence[str] = EVENT_ARRIVAL) -> tuple[DataFrame, int]:
     """Fact rows of the plays in ``events`` looked up in a prepared song lookup
-    (see ``song_lookup``), and the number of plays."""
-    plays = filter_plays(events).select(*EVENT_ARRIVAL, *PLAY_TIEBREAK)
+    (see ``song_lookup``), numbered in ``arrival`` order, and the number of plays."""
+    plays = filter_plays(events).select(*arrival, *PLAY_TIEBREAK)
     looked = lookup_first_match(plays, lookup)
-    keyed, n = key_serial_counted(looked, [*EVENT_ARRIVAL, *PLAY_TIEBREAK], "songplay_id",
-                                  start)
+    keyed, n = key_serial_counted(looked, [*arrival, *PLAY_TIEBREAK], "songplay_id", start)
     return keyed.select("songplay_id", F.col("ts").alias("start_time"),
                         text_to_integer("userId").alias("user_id"), "level", "song_id",
                         "artist_id", F.col("sessionId").alias("session_id"), "location",

@@ -199,3 +199,20 @@ def test_lake_job_from_file_trees(spark):
         spark, f"{root}/song_data", f"{root}/log_data", f"{root}/out").collect()}
     # one play matches two songs of the same title (two artists)
     assert counts == {"songs": 2, "artists": 2, "users": 2, "time": 2, "songplays": 2}
+
+
+def test_late_file_counts_as_later_arrival(spark):
+    base = tempfile.mkdtemp(prefix="starmart-late-")
+    inbox = f"{base}/inbox"
+    catalog = spark.createDataFrame(
+        [("song_data/a.json", 1, "S1", "Tide", "A1", "Blue", "", None, None, 200.5, 0, 1)],
+        schemas.INPUT_SCHEMAS["song_records"])
+    files = {"2026/01/2026-01-05-events-00.json": [_event(1, 10, 0, 1767600000000)],
+             "2026/01/2026-01-06-events-00.json": [_event(2, 20, 0, 1767700000000)]}
+    _log_files(inbox, files)
+    # the older file is delivered last
+    _stamp(inbox, ["2026/01/2026-01-06-events-00.json", "2026/01/2026-01-05-events-00.json"],
+           1.7e9)
+    incremental_load(spark, inbox, catalog, f"{base}/tables", f"{base}/ck", None, "*/*/*.json")
+    plays = UpsertState(spark, f"{base}/tables").current_songplays().orderBy("songplay_id")
+    assert [r["session_id"] for r in plays.collect()] == [20, 10]
