@@ -1,17 +1,20 @@
 """Keep the three serving tables current as daily CSV log files arrive.
 
-The CSV folder is read as a file stream (files stay splittable).  Within a
-micro-batch the order of lines is (file, block start of the split, position
-in the split), which follows line order; across batches a later batch is a
-later arrival.  Each batch writes, per table, its last row per key into the
-batch's partition; the current table keeps the last row per key over all
-batches.  Rows whose key text is not an integer go to a quarantine.
+The CSV folder is read as a file stream (files stay splittable).  The order
+of lines is (file, block start of the split, position in the split), which
+follows (file, line) order; a file is always read whole by one micro-batch.
+Each batch writes, per table, its last row per key together with that
+line-order key into the batch's partition; the current table keeps, per key,
+the row latest in (file, line) order over all batches, so the result does not
+depend on the order files were delivered in.  Rows whose key text is not an
+integer go to a quarantine.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from starmart import schemas
 from starmart.operators.merge import last_per_key
@@ -20,9 +23,10 @@ from starmart.plans import serving
 from starmart.schemas import CSV_SCHEMA
 from starmart.sources.csv_files import CSV_LOG_OPTIONS
 from starmart.sources.json_files import relative_name
-from starmart.streaming.state import BATCH, BatchLog
+from starmart.streaming.state import BatchLog
 
 LINE_ORDER = ["source_file", "_block", "_pos"]
+ORDER_FIELDS = [("source_file", schemas.S), ("_block", schemas.L), ("_pos", schemas.L)]
 TABLE_SCHEMAS = {"song_in_session": schemas.SONG_IN_SESSION,
                  "song_in_user_and_session": schemas.SONG_IN_USER_AND_SESSION,
                  "user_by_song": schemas.USER_BY_SONG}
@@ -33,13 +37,15 @@ QUARANTINE = schemas.struct(("source_file", schemas.S), ("table_name", schemas.S
 class ServingState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.tables = {t.name: BatchLog(spark, f"{self.root}/{t.name}", TABLE_SCHEMAS[t.name])
+        order = [StructField(n, d) for n, d in ORDER_FIELDS]
+        self.tables = {t.name: BatchLog(spark, f"{self.root}/{t.name}",
+                                        StructType(TABLE_SCHEMAS[t.name].fields + order))
                        for t in serving.SERVING_TABLES}
         self.quarantine = BatchLog(spark, f"{self.root}/quarantine", QUARANTINE)
 
     def current(self, name: str) -> DataFrame:
         table = next(t for t in serving.SERVING_TABLES if t.name == name)
-        return last_per_key(self.tables[name].read(), table.key, [BATCH], table.columns)
+        return last_per_key(self.tables[name].read(), table.key, LINE_ORDER, table.columns)
 
 
 def serve_batch(state: ServingState, rows: DataFrame, batch_id: int) -> None:
@@ -49,8 +55,13 @@ def serve_batch(state: ServingState, rows: DataFrame, batch_id: int) -> None:
     bad = []
     for table in serving.SERVING_TABLES:
         good, quarantine = serving.typed_rows(extract, table, LINE_ORDER)
+        latest = last_per_key(good.withColumns({f"_k{i}": F.col(c) for i, c in
+                                                 enumerate(LINE_ORDER)}),
+                              table.key, LINE_ORDER,
+                              [*table.columns, "_k0", "_k1", "_k2"])
         state.tables[table.name].write(
-            last_per_key(good, table.key, LINE_ORDER, table.columns), batch_id)
+            latest.withColumnsRenamed({f"_k{i}": c for i, c in enumerate(LINE_ORDER)}),
+            batch_id)
         bad.append(quarantine.select("source_file", "table_name", "raw"))
     out = bad[0]
     for b in bad[1:]:

@@ -159,7 +159,8 @@ def test_incremental_serving_equals_batch(spark):
                                           line("", "2", "0", "8", "s5")]}
     for name, lines in files.items():
         _write(f"{base}/inbox/{name}", lines)
-    _stamp(f"{base}/inbox", sorted(files), 1.7e9)
+    # the older file is delivered last: (file, line) order still decides
+    _stamp(f"{base}/inbox", sorted(files, reverse=True), 1.7e9)
     report = incremental_serving(spark, f"{base}/inbox", f"{base}/tables", f"{base}/ck", 1)
     counts = {r[0]: r[1] for r in report.collect()}
     # the "n/a" item only fails the keys that use it; user_by_song keeps that row
