@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.casts import text_to_integer
 from starmart.operators.joins import song_lookup
-from starmart.operators.quality import check_scalar, gate
+from starmart.operators.quality import check_not_null, check_scalar, gate, gate_not_null
 from starmart.operators.relational import count_rows
 from starmart.plans import hourly, lake, serving, upsert, warehouse
 from starmart.plans.lake import LakeWriter
@@ -180,6 +180,7 @@ HOURLY_SCHEMAS = {"songplays": schemas.HOURLY_SONGPLAYS, "users": schemas.HOURLY
                   "songs": schemas.HOURLY_SONGS, "artists": schemas.HOURLY_ARTISTS,
                   "time": schemas.HOURLY_TIME}
 HOURLY_ORDER = ["songplays", "users", "songs", "artists", "time"]
+FACT_REQUIRED = ["songplay_id", "start_time", "user_id"]
 
 
 def restage(store: TableStore, records: DataFrame, events: DataFrame) -> None:
@@ -192,8 +193,9 @@ def run_hourly(spark: SparkSession, records: DataFrame, events: DataFrame,
                store: TableStore) -> DataFrame:
     """Restage, append the fact table, then the dimensions and time, then gate.
 
-    The gate checks that every target is non-empty and fails the run naming
-    the table otherwise.  Catalog records without a song or artist id are not
+    The fact rows are refused when a required column is null; the gate
+    checks that every target is non-empty and fails the run naming the table
+    otherwise.  Catalog records without a song or artist id are not
     loaded.  Time rows come from the fact rows this run appended.
     """
     for t in HOURLY_ORDER:
@@ -203,6 +205,8 @@ def run_hourly(spark: SparkSession, records: DataFrame, events: DataFrame,
     log_in = staged_as_log(store.read("staging_events"))
 
     facts = hourly.hourly_songplays(log_in, songs_in).checkpoint(eager=True)
+    # the fact table refuses nulls in its required columns
+    gate_not_null(check_not_null({"songplays": (facts, FACT_REQUIRED)}))
     store.append("songplays", facts)
     store.append("users", hourly.hourly_users(log_in))
     store.append("songs", hourly.hourly_songs(songs_in))

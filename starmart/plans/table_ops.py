@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators.quality import check_not_null, check_primary_key, check_scalar, check_width
+from starmart.operators.quality import (check_not_null, check_primary_key, check_scalar,
+                                        check_width, gate, gate_not_null)
 from starmart.operators.relational import count_rows
 from starmart.plans import hourly, upsert, warehouse
 from starmart.plans.jobs import HOURLY_ORDER, HOURLY_SCHEMAS, run_hourly
@@ -155,13 +156,19 @@ DECLARED_KEYS = {"songplays": ["songplay_id"], "users": ["user_id"], "songs": ["
 
 
 def check_scalar_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every target, expected not 0; a failed check stops with an error."""
     targets = hourly_targets(spark, tables_dir)
-    return check_scalar(spark, targets, [0] * len(targets), "not_equal")
+    report = check_scalar(spark, targets, [0] * len(targets), "not_equal")
+    gate(report, list(targets))
+    return report
 
 
 def check_not_null_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of the required columns; a null in one stops with an error."""
     targets = hourly_targets(spark, tables_dir)
-    return check_not_null({t: (targets[t], cols) for t, cols in REQUIRED_COLUMNS.items()})
+    report = check_not_null({t: (targets[t], cols) for t, cols in REQUIRED_COLUMNS.items()})
+    gate_not_null(report)
+    return report
 
 
 def check_primary_key_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,12 @@ def test_last_id_is_exact_when_the_log_lags(spark):
     store.append("facts", spark.range(101, 131).withColumnRenamed("id", "songplay_id"))
     # the log still says 100: the filtered scan finds the newer rows
     assert TableStore(spark, store.root).last_id("facts", "songplay_id") == 130
+
+
+def test_hourly_refuses_facts_without_a_user(spark, sf_small):
+    records = song_records(spark, sf_small)
+    # made-up damage: every play loses its user id
+    events = listen_events(spark, sf_small).withColumn("userId", F.lit(" "))
+    store = TableStore(spark, new_run_dir(spark, "t-null"))
+    with pytest.raises(DataQualityError, match="user_id"):
+        jobs.run_hourly(spark, records, events, store)
