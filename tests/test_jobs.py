@@ -152,3 +152,14 @@ def test_hourly_refuses_facts_without_a_user(spark, sf_small):
     store = TableStore(spark, new_run_dir(spark, "t-null"))
     with pytest.raises(DataQualityError, match="user_id"):
         jobs.run_hourly(spark, records, events, store)
+
+
+def test_command_line_runs_continue_on_the_same_root(spark, sf_small, capsys):
+    from starmart.cli import main
+    root = new_run_dir(spark, "t-cli")
+    first = {r["table_name"]: r["row_count"]
+             for r in main(["run_hourly", "--tables", sf_small, "--root", root])}
+    second = {r["table_name"]: r["row_count"]
+              for r in main(["run_hourly", "--tables", sf_small, "--root", root])}
+    assert second == {t: 2 * n for t, n in first.items()}
+    assert "songplays\t" in capsys.readouterr().out
