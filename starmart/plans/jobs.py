@@ -157,12 +157,21 @@ def run_warehouse(spark: SparkSession, records: DataFrame, events: DataFrame,
 
 def run_lake(spark: SparkSession, records: DataFrame, events: DataFrame, root: str
              ) -> DataFrame:
-    """Rebuild the five lake datasets under ``root``; songplays joins the songs as written."""
+    """Rebuild the five lake datasets under ``root``; songplays joins the songs as written.
+
+    The songs dataset as read back is kept (memory, then disk) while the job runs: the
+    fact join and the report both use it, and its many small folders are listed and
+    read once.  The report is computed before the job returns.
+    """
     w = LakeWriter(spark, root)
-    songs = w.songs(records)
-    outputs = {"songs": songs, "artists": w.artists(records), "users": w.users(events),
-               "time": w.time(events), "songplays": w.songplays(events, songs)}
-    return count_rows(outputs)
+    songs = w.songs(records).persist()
+    try:
+        outputs = {"songs": songs, "artists": w.artists(records), "users": w.users(events),
+                   "time": w.time(events), "songplays": w.songplays(events, songs)}
+        report = count_rows(outputs).collect()
+    finally:
+        songs.unpersist()
+    return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
 def run_lake_from_files(spark: SparkSession, song_dir: str, log_dir: str, root: str
