@@ -13,6 +13,8 @@ Each job returns a small report DataFrame of table names and row counts.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +89,18 @@ SERVING_OUTPUTS = ["play_extract"] + [t.name for t in serving.SERVING_TABLES]
 
 def run_serving(spark: SparkSession, csv_rows: DataFrame, store: TableStore,
                 extract_path: str) -> DataFrame:
-    """Write the play extract as quoted CSV and merge it into the three keyed tables.
+    """Write the play extract as quoted CSV (a new version folder under
+    ``extract_path`` per run) and merge it into the three keyed tables.
 
     Each keyed table keeps the last row per key, is stored range-partitioned
     and sorted by (partition key, clustering key), and is rewritten as a new
     version; a rerun on the same input leaves it unchanged.
     """
     extract = serving.play_extract(csv_rows)
-    serving.write_extract(extract, extract_path)
-    written = serving.read_extract(spark, extract_path)
+    # each run writes its extract as a new version folder; earlier ones are kept
+    version = f"{extract_path.rstrip('/')}/v-{time.time_ns() // 1_000_000:013d}"
+    serving.write_extract(extract, version)
+    written = serving.read_extract(spark, version)
     for table in serving.SERVING_TABLES:
         target = store.read_if_exists(table.name)
         merged, quarantine = serving.keyed_table(extract, table, target)

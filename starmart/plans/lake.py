@@ -19,6 +19,7 @@ from starmart.operators.keys import key_unique
 from starmart.operators.relational import filter_not_null, filter_plays
 from starmart.plans.warehouse import second_rows, warehouse_artists
 from starmart.session import new_run_dir, use_utc
+from starmart.sinks.datasets import DatasetRoot
 from starmart.sinks.files import read_parquet, write_parquet_overwrite, write_parquet_partitioned
 from starmart.sources.tables import listen_events, song_records
 
@@ -65,35 +66,35 @@ def lake_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 class LakeWriter:
-    """Writes and reads back the lake datasets under one output root."""
+    """Writes and reads back the lake datasets under one output root.
+
+    Each dataset is replaced by writing a new version (see ``DatasetRoot``): a
+    rerun replaces what readers see and never deletes earlier output.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self.datasets = DatasetRoot(spark, self.root)
 
     def songs(self, records: DataFrame) -> DataFrame:
-        write_parquet_partitioned(lake_songs(records), self.path("songs"), SONGS_PARTITIONS,
-                                  ["song_id"])
-        return read_parquet(self.spark, self.path("songs"), schemas.LAKE_SONGS)
+        self.datasets.write("songs", lake_songs(records), SONGS_PARTITIONS, ["song_id"])
+        return self.datasets.read("songs", schemas.LAKE_SONGS)
 
     def artists(self, records: DataFrame) -> DataFrame:
-        write_parquet_overwrite(lake_artists(records), self.path("artists"))
-        return read_parquet(self.spark, self.path("artists"), schemas.LAKE_ARTISTS)
+        self.datasets.write("artists", lake_artists(records))
+        return self.datasets.read("artists", schemas.LAKE_ARTISTS)
 
     def users(self, events: DataFrame) -> DataFrame:
-        write_parquet_overwrite(lake_users(events), self.path("users"))
-        return read_parquet(self.spark, self.path("users"), schemas.LAKE_USERS)
+        self.datasets.write("users", lake_users(events))
+        return self.datasets.read("users", schemas.LAKE_USERS)
 
     def time(self, events: DataFrame) -> DataFrame:
-        write_parquet_partitioned(lake_time(events), self.path("time"), TIME_PARTITIONS)
-        return read_parquet(self.spark, self.path("time"), schemas.LAKE_TIME)
+        self.datasets.write("time", lake_time(events), TIME_PARTITIONS)
+        return self.datasets.read("time", schemas.LAKE_TIME)
 
     def songplays(self, events: DataFrame, songs_dataset: DataFrame) -> DataFrame:
-        write_parquet_partitioned(lake_songplays(events, songs_dataset),
-                                  self.path("songplays"), TIME_PARTITIONS)
-        return read_parquet(self.spark, self.path("songplays"), schemas.LAKE_SONGPLAYS)
+        self.datasets.write("songplays", lake_songplays(events, songs_dataset), TIME_PARTITIONS)
+        return self.datasets.read("songplays", schemas.LAKE_SONGPLAYS)
 
 
 def _writer(spark: SparkSession) -> LakeWriter:

@@ -185,7 +185,7 @@ def store_keyed(spark: SparkSession, extract: DataFrame, table: Keyed, root: str
     """Build one serving table, store it grouped by partition key and ordered by
     clustering key, store its quarantine beside it, and return the stored table."""
     rows, quarantine = keyed_table(extract, table)
-    quarantine.write.mode("overwrite").parquet(f"{root}/{table.name}_quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{root}/{table.name}_quarantine")
     return layout_partition_cluster(rows, f"{root}/{table.name}", table.partition_key,
                                      table.clustering_key)
 

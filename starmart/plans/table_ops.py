@@ -72,9 +72,9 @@ def layout_dist_sort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the stored time table."""
     store = _store(spark, "layout")
     events, records = listen_events(spark, tables_dir), song_records(spark, tables_dir)
-    store.save_sorted("time", warehouse.warehouse_time(events), ["start_time"], "overwrite")
+    store.save_sorted("time", warehouse.warehouse_time(events), ["start_time"], "errorifexists")
     store.save_bucketed("songplays", warehouse.warehouse_songplays(events, records),
-                        "artist_id", ["start_time"], 8, "overwrite")
+                        "artist_id", ["start_time"], 8, "errorifexists")
     return store.read("time")
 
 

@@ -184,7 +184,7 @@ def cast_text_to_number(csv_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cast_text_to_number_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed CSV log rows; rows with unparsable numbers are stored in a quarantine."""
     good, quarantine = cast_text_to_number(event_csv_rows(spark, tables_dir))
-    quarantine.write.mode("overwrite").parquet(new_run_dir(spark, "number-quarantine"))
+    quarantine.write.mode("errorifexists").parquet(new_run_dir(spark, "number-quarantine"))
     return good
 
 

@@ -33,8 +33,9 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv_quoted(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as CSV files with a header line and every field quoted."""
+def write_csv_quoted(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as CSV files with a header line and every field quoted (by default
+    into a folder that does not exist yet)."""
     writer = rows.write.mode(mode)
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
@@ -56,19 +57,13 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataF
                        for f in schema.fields])
 
 
-def write_parquet_overwrite(rows: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Parquet dataset with ``rows``."""
-    rows.write.mode("overwrite").parquet(path)
+def laid_out_for_folders(rows: DataFrame, columns: Sequence[str], spread: Sequence[str] = (),
+                         partitions: int | None = None) -> DataFrame:
+    """Rows arranged for a write with one folder per value of ``columns``.
 
+    Both ways split a hot folder (a prolific artist, a busy month) over tasks:
 
-def write_parquet_partitioned(rows: DataFrame, path: str, columns: Sequence[str],
-                              spread: Sequence[str] = (), partitions: int | None = None) -> None:
-    """Replace a Parquet dataset with ``rows``, one folder per value of ``columns``.
-
-    Two ways to lay rows out before the write, both splitting a hot folder (a
-    prolific artist, a busy month) over several tasks:
-
-    * with ``spread`` columns (for layouts with many small folders), rows are
+    * with ``spread`` columns (layouts with many small folders), rows are
       range-partitioned on the folder columns then ``spread``: each task writes
       a contiguous run of folders, all tasks in parallel.  Sampling the ranges
       reads the input once more, so use it where the input is cheap (a
@@ -78,10 +73,24 @@ def write_parquet_partitioned(rows: DataFrame, path: str, columns: Sequence[str]
     """
     if spread:
         n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = rows.repartitionByRange(n, *columns, *spread)
-    else:
-        laid_out = rows.hint("rebalance", *columns)
-    laid_out.write.mode("overwrite").partitionBy(*columns).parquet(path)
+        return rows.repartitionByRange(n, *columns, *spread)
+    return rows.hint("rebalance", *columns)
+
+
+def write_parquet_overwrite(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as an unpartitioned Parquet dataset at ``path``, replacing what an
+    earlier write of the same run put there.  Replacing across runs goes through
+    ``starmart.sinks.datasets.DatasetRoot``, which keeps earlier versions."""
+    rows.write.mode("overwrite").parquet(path)
+
+
+def write_parquet_partitioned(rows: DataFrame, path: str, columns: Sequence[str],
+                              spread: Sequence[str] = (), partitions: int | None = None) -> None:
+    """Write ``rows`` as a Parquet dataset at ``path``, one folder per value of
+    ``columns`` (laid out by ``laid_out_for_folders``), replacing what an earlier
+    write of the same run put there."""
+    (laid_out_for_folders(rows, columns, spread, partitions)
+     .write.mode("overwrite").partitionBy(*columns).parquet(path))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

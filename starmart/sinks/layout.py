@@ -33,15 +33,15 @@ def layout_partition_cluster(df: DataFrame, path: str, partition_key: Sequence[s
 
     Each Parquet file covers a contiguous key range, so min/max statistics let
     a keyed read skip every file but the ones holding its key.  Returns the
-    stored table read back.
+    stored table read back.  ``path`` must not exist yet.
     """
     key = [*partition_key, *clustering_key]
-    sorted_ranges(df, key, partitions).write.mode("overwrite").parquet(path)
+    sorted_ranges(df, key, partitions).write.mode("errorifexists").parquet(path)
     return read_parquet(df.sparkSession, path, df.schema)
 
 
 def save_dist_sort(df: DataFrame, table: str, dist_key: str | None, sort_key: Sequence[str],
-                   buckets: int = 8, mode: str = "overwrite", path: str | None = None) -> None:
+                   buckets: int = 8, mode: str = "errorifexists", path: str | None = None) -> None:
     """Store a persistent table co-located by a distribution key and sorted by a sort key.
 
     With a distribution key the table is bucketed: rows with equal key share a

@@ -1,7 +1,6 @@
 """Whole jobs: first-run counts, rerun behaviour, layouts and failure handling."""
 
 import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.quality import DataQualityError
 from starmart.plans import jobs, serving, table_ops, upsert
 from starmart.session import new_run_dir
+from starmart.sinks.datasets import DatasetRoot
 from starmart.sinks.tables import TableStore
 from starmart.sources.tables import event_csv_rows, listen_events, song_records
 from tests.helpers import spark_rows
@@ -91,10 +91,12 @@ def test_lake_rerun_replaces(spark, sf_small):
     first = _counts(jobs.run_lake(spark, records, events, root))
     second = _counts(jobs.run_lake(spark, records, events, root))
     assert first == second
+    # the rerun wrote new versions; the earlier ones are kept, not deleted
     local = root.replace("file:", "")
-    for folder in glob.glob(f"{local}/songs/year=*/artist_id=*"):
-        year = folder.split("year=")[1].split("/")[0]
-        assert os.path.isdir(folder) and year.isdigit()
+    assert len(glob.glob(f"{local}/songs/v-*")) == 2
+    current = DatasetRoot(spark, root).current("songs").replace("file:", "")
+    folders = glob.glob(f"{current}/year=*/artist_id=*")
+    assert folders and all(f.split("year=")[1].split("/")[0].isdigit() for f in folders)
 
 
 def test_serving_rerun_leaves_tables_unchanged(spark, sf_small):
