@@ -36,3 +36,36 @@ def test_merges_ignore_layout_and_batching(spark, rows, parts, cut):
         assert whole == _norm(merge(None, one))
         assert whole == _norm(merge(merge(None, early), late))
         assert whole == _norm(merge(merge(None, df), df.where(f"f > '{cut}'")))
+
+
+NUMBER_TEXT = st.one_of(
+    st.integers(-10**12, 10**13).map(str),
+    st.integers(0, 10**6).map(lambda i: f"  {i} "),
+    st.floats(0, 2e12, allow_nan=False).map(lambda x: f"{x:.5E}"),
+    st.sampled_from(["", "   ", "n/a", "NaN", "1.5", "12x", "-0", "+7"]),
+)
+
+
+def _python_integer(text):
+    t = text.strip()
+    if t == "":
+        return None
+    try:
+        return int(t)
+    except ValueError:
+        pass
+    try:
+        d = float(t)
+    except ValueError:
+        return None
+    return int(d) if d == d and d.is_integer() and abs(d) < 9.0e18 else None
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_text_to_integer_matches_python(spark, texts):
+    from starmart.functions.casts import text_to_integer
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(text_to_integer("t", "bigint")).collect()]
+    assert got == [_python_integer(t) for t in texts]
