@@ -40,3 +40,33 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_small, capsys):
     text = plan_text(hourly.hourly_users_query(spark, sf_small), capsys)
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in text
     assert "userAgent" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+GROUPINGS = {
+    "hourly_users": hourly.hourly_users_query,
+    "hourly_songs": hourly.hourly_songs_query,
+    "hourly_artists": hourly.hourly_artists_query,
+    "upsert_users": upsert.upsert_users_query,
+    "upsert_songs": upsert.upsert_songs_query,
+    "upsert_artists": upsert.upsert_artists_query,
+    "upsert_time": upsert.upsert_time_query,
+    "warehouse_users": warehouse.warehouse_users_query,
+    "warehouse_songs": warehouse.warehouse_songs_query,
+    "warehouse_artists": warehouse.warehouse_artists_query,
+    "warehouse_time": warehouse.warehouse_time_query,
+    "distinct_rows": table_queries.distinct_rows_query,
+}
+AGGREGATES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate")
+
+
+@pytest.mark.parametrize("name", sorted(GROUPINGS))
+def test_groupings_reduce_rows_before_every_shuffle(spark, sf_small, name, capsys):
+    """A hot key (a listener or song with a third of the rows) is reduced inside each
+    map task: every exchange of a dimension build is fed by a partial aggregate."""
+    text = plan_text(GROUPINGS[name](spark, sf_small), capsys)
+    tree = text.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange (" in line]
+    assert exchanges, f"{name} plans no shuffle"
+    for i in exchanges:
+        child = tree[i + 1].strip().lstrip("+-: ").strip()
+        assert child.startswith(AGGREGATES), f"{name}: {tree[i].strip()} is fed by {child}"
