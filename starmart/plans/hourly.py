@@ -9,7 +9,7 @@ time table has one row per stored fact row with month and weekday as text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -98,6 +98,27 @@ def plays_by_month_and_level(songplays: DataFrame) -> DataFrame:
                  F.count("song_id").alias("matched_plays")))
 
 
+def top_artists_by_month(songplays: DataFrame, artists: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` most played artists of every calendar month, with distinct listeners.
+
+    Only plays matched to the catalog count; ties in plays go to the smaller artist
+    id.  The name is the smallest one the artists table holds for the id.  Because
+    only ranks up to ``top`` are kept, Spark limits each month's candidates inside
+    every task before the shuffle that ranks them, so the ranking task of a month
+    sees at most ``top`` artists per upstream task however many were played.
+    """
+    counts = (songplays.where(F.col("artist_id").isNotNull())
+              .groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month"),
+                       "artist_id")
+              .agg(F.count(F.lit(1)).alias("plays"),
+                   F.count_distinct("user_id").alias("listeners")))
+    order = Window.partitionBy("year", "month").orderBy(F.desc("plays"), F.asc("artist_id"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    names = artists.groupBy("artist_id").agg(F.min("name").alias("name"))
+    return (ranked.join(names, "artist_id", "left")
+            .select("year", "month", "rank", "artist_id", "name", "plays", "listeners"))
+
+
 # Queries over the input tables folder.
 
 def hourly_songplays_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,6 +149,12 @@ def plays_by_month_and_level_query(spark: SparkSession, tables_dir: str) -> Data
     return plays_by_month_and_level(hourly_songplays_query(spark, tables_dir))
 
 
+def top_artists_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return top_artists_by_month(hourly_songplays_query(spark, tables_dir),
+                                hourly_artists_query(spark, tables_dir))
+
+
 # DuckDB statements of the same results, over the input tables as views.
 
 CLEAN_CATALOG_SQL = """
@@ -182,3 +209,22 @@ SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTE
 FROM ({HOURLY_SONGPLAYS_SQL})
 GROUP BY 1, 2, 3
 """
+
+TOP_ARTISTS_BY_MONTH_SQL = f"""
+WITH counts AS (
+    SELECT CAST(year(start_time) AS INTEGER) AS year,
+           CAST(month(start_time) AS INTEGER) AS month, artist_id,
+           count(*) AS plays, count(DISTINCT user_id) AS listeners
+    FROM ({HOURLY_SONGPLAYS_SQL})
+    WHERE artist_id IS NOT NULL
+    GROUP BY 1, 2, 3),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY year, month
+                                      ORDER BY plays DESC, artist_id) AS INTEGER) AS rank
+    FROM counts),
+names AS (
+    SELECT artist_id, min(artist_name) AS name FROM ({CLEAN_CATALOG_SQL}) GROUP BY artist_id)
+SELECT year, month, rank, artist_id, name, plays, listeners
+FROM ranked LEFT JOIN names USING (artist_id)
+WHERE rank <= 10
+"""

@@ -70,3 +70,13 @@ def test_groupings_reduce_rows_before_every_shuffle(spark, sf_small, name, capsy
     for i in exchanges:
         child = tree[i + 1].strip().lstrip("+-: ").strip()
         assert child.startswith(AGGREGATES), f"{name}: {tree[i].strip()} is fed by {child}"
+
+
+def test_monthly_ranking_limits_candidates_before_its_shuffle(spark, sf_small, capsys):
+    """Each task passes on at most ten artists per month to the ranking shuffle."""
+    text = plan_text(hourly.top_artists_by_month_query(spark, sf_small), capsys)
+    tree = text.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange (" in line]
+    fed_by = [tree[i + 1].strip().lstrip("+-: ").strip() for i in exchanges]
+    assert any(child.startswith("WindowGroupLimit") for child in fed_by), fed_by
+    assert "BatchEvalPython" not in text and "CartesianProduct" not in text
