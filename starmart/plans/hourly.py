@@ -98,6 +98,17 @@ def plays_by_month_and_level(songplays: DataFrame) -> DataFrame:
                  F.count("song_id").alias("matched_plays")))
 
 
+def plays_by_hour_and_weekday(songplays: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per UTC hour of day and ISO weekday (1 = Monday):
+    when the service is listened to.  At most 168 groups, each reduced in every task
+    before the shuffle."""
+    return (songplays
+            .groupBy(F.hour("start_time").alias("hour"),
+                     (F.weekday("start_time") + 1).alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct("user_id").alias("listeners")))
+
+
 def top_artists_by_month(songplays: DataFrame, artists: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most played artists of every calendar month, with distinct listeners.
 
@@ -149,6 +160,11 @@ def plays_by_month_and_level_query(spark: SparkSession, tables_dir: str) -> Data
     return plays_by_month_and_level(hourly_songplays_query(spark, tables_dir))
 
 
+def plays_by_hour_and_weekday_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return plays_by_hour_and_weekday(hourly_songplays_query(spark, tables_dir))
+
+
 def top_artists_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return top_artists_by_month(hourly_songplays_query(spark, tables_dir),
@@ -228,3 +244,10 @@ SELECT year, month, rank, artist_id, name, plays, listeners
 FROM ranked LEFT JOIN names USING (artist_id)
 WHERE rank <= 10
 """
+
+PLAYS_BY_HOUR_AND_WEEKDAY_SQL = f"""
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, CAST(isodow(start_time) AS INTEGER) AS weekday,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM ({HOURLY_SONGPLAYS_SQL})
+GROUP BY 1, 2
+"""

@@ -55,6 +55,7 @@ GROUPINGS = {
     "warehouse_artists": warehouse.warehouse_artists_query,
     "warehouse_time": warehouse.warehouse_time_query,
     "distinct_rows": table_queries.distinct_rows_query,
+    "plays_by_hour_and_weekday": hourly.plays_by_hour_and_weekday_query,
 }
 AGGREGATES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate")
 
@@ -62,10 +63,12 @@ AGGREGATES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate")
 @pytest.mark.parametrize("name", sorted(GROUPINGS))
 def test_groupings_reduce_rows_before_every_shuffle(spark, sf_small, name, capsys):
     """A hot key (a listener or song with a third of the rows) is reduced inside each
-    map task: every exchange of a dimension build is fed by a partial aggregate."""
+    map task: every shuffle of a grouping is fed by a partial aggregate (a broadcast
+    of the catalog for the fact join is not a shuffle)."""
     text = plan_text(GROUPINGS[name](spark, sf_small), capsys)
     tree = text.split("\n\n")[0].splitlines()
-    exchanges = [i for i, line in enumerate(tree) if "Exchange (" in line]
+    exchanges = [i for i, line in enumerate(tree)
+                 if "Exchange (" in line and "BroadcastExchange" not in line]
     assert exchanges, f"{name} plans no shuffle"
     for i in exchanges:
         child = tree[i + 1].strip().lstrip("+-: ").strip()
