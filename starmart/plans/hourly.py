@@ -109,6 +109,29 @@ def plays_by_hour_and_weekday(songplays: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("listeners")))
 
 
+def level_changes_by_month(songplays: DataFrame) -> DataFrame:
+    """Per calendar month: listeners, and how many changed subscription level within the
+    month, upgrades (first play 'free', last play 'paid') and downgrades (the reverse).
+
+    Plays without a user id or level are left out.  Plays in the same second are
+    ordered by level text, so the first and last level are repeatable.  Each
+    listener-month is reduced with ``min_by``/``max_by``, partial aggregates, so a
+    listener with a large share of the log is reduced inside every task.
+    """
+    order = F.struct("start_time", "level")
+    per_listener = (songplays
+                    .where(F.col("user_id").isNotNull() & F.col("level").isNotNull())
+                    .groupBy(F.year("start_time").alias("year"),
+                             F.month("start_time").alias("month"), "user_id")
+                    .agg(F.min_by("level", order).alias("first_level"),
+                         F.max_by("level", order).alias("last_level")))
+    first, last = F.col("first_level"), F.col("last_level")
+    return (per_listener.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("listeners"),
+                 F.count(F.when((first == "free") & (last == "paid"), 1)).alias("upgrades"),
+                 F.count(F.when((first == "paid") & (last == "free"), 1)).alias("downgrades")))
+
+
 def top_artists_by_month(songplays: DataFrame, artists: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most played artists of every calendar month, with distinct listeners.
 
@@ -165,6 +188,11 @@ def plays_by_hour_and_weekday_query(spark: SparkSession, tables_dir: str) -> Dat
     return plays_by_hour_and_weekday(hourly_songplays_query(spark, tables_dir))
 
 
+def level_changes_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return level_changes_by_month(hourly_songplays_query(spark, tables_dir))
+
+
 def top_artists_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return top_artists_by_month(hourly_songplays_query(spark, tables_dir),
@@ -251,3 +279,27 @@ SELECT CAST(hour(start_time) AS INTEGER) AS hour, CAST(isodow(start_time) AS INT
 FROM ({HOURLY_SONGPLAYS_SQL})
 GROUP BY 1, 2
 """
+
+LEVEL_CHANGES_BY_MONTH_SQL = f"""
+WITH plays AS (
+    SELECT CAST(year(start_time) AS INTEGER) AS year,
+           CAST(month(start_time) AS INTEGER) AS month, user_id, level, start_time
+    FROM ({HOURLY_SONGPLAYS_SQL})
+    WHERE user_id IS NOT NULL AND level IS NOT NULL),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY year, month, user_id
+                                 ORDER BY start_time, level) AS from_first,
+              row_number() OVER (PARTITION BY year, month, user_id
+                                 ORDER BY start_time DESC, level DESC) AS from_last
+    FROM plays),
+per_listener AS (
+    SELECT year, month, user_id,
+           max(CASE WHEN from_first = 1 THEN level END) AS first_level,
+           max(CASE WHEN from_last = 1 THEN level END) AS last_level
+    FROM ordered GROUP BY 1, 2, 3)
+SELECT year, month, count(*) AS listeners,
+       count(*) FILTER (WHERE first_level = 'free' AND last_level = 'paid') AS upgrades,
+       count(*) FILTER (WHERE first_level = 'paid' AND last_level = 'free') AS downgrades
+FROM per_listener
+GROUP BY 1, 2
+"""

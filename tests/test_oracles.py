@@ -19,6 +19,8 @@ CASES = [
      hourly.TOP_ARTISTS_BY_MONTH_SQL),
     ("plays_by_hour_and_weekday", hourly.plays_by_hour_and_weekday_query,
      hourly.PLAYS_BY_HOUR_AND_WEEKDAY_SQL),
+    ("level_changes_by_month", hourly.level_changes_by_month_query,
+     hourly.LEVEL_CHANGES_BY_MONTH_SQL),
     ("quarantine_report", table_ops.quarantine_report_query, table_ops.QUARANTINE_REPORT_SQL),
     ("listen_sessions", activity.listen_sessions_query, activity.LISTEN_SESSIONS_SQL),
     ("skew_report", activity.skew_report_query, activity.SKEW_REPORT_SQL),

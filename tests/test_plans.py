@@ -56,6 +56,7 @@ GROUPINGS = {
     "warehouse_time": warehouse.warehouse_time_query,
     "distinct_rows": table_queries.distinct_rows_query,
     "plays_by_hour_and_weekday": hourly.plays_by_hour_and_weekday_query,
+    "level_changes_by_month": hourly.level_changes_by_month_query,
 }
 AGGREGATES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate")
 
