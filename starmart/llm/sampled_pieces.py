@@ -12,7 +12,7 @@ from starmart.llm.corpus import read_documents
 from starmart.llm.piece_lattice import PieceLattice
 
 MODEL = "piece_bpe_32k.model"
-_CHARS_AT_ONCE = 2_000_000
+_CHARS_AT_ONCE = 4_000_000  # the more, the more parts are alike
 _LATTICES: dict[str, PieceLattice] = {}  # of this worker process, by model file
 
 

@@ -20,8 +20,9 @@ from starmart.llm.plane_files import PlaneReader, PlaneWriter
 from starmart.session import new_run_dir
 
 END_ID = 2
+_DOCS_AT_ONCE = 200
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 1_000_000  # words whose ids a worker process remembers
+KNOWN_WORDS = 2_000_000  # words whose ids a worker process remembers
 _ENCODERS: dict[str, WordEncoder] = {}  # of this worker process, by vocabulary file
 
 
@@ -36,17 +37,23 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.encode("utf-8", "surrogatepass").split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                    [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; new words of all of them are encoded together."""
+        split = [self._words(t.encode("utf-8", "surrogatepass")) for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        known = self.known
+        new = list({w for words in split for w in words if w not in known})
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(
+                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        for words in split:
+            yield np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+
+    @staticmethod
+    def _words(data: bytes) -> list[bytes]:
+        """ASCII letters in lower case, as the vocabulary has them, but for the names of special tokens."""
+        return (data if b"<|" in data else data.lower()).split()
 
 
 def encoder(path: str) -> WordEncoder:
@@ -56,7 +63,7 @@ def encoder(path: str) -> WordEncoder:
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID,
-                      unit: str = "bit") -> DataFrame:
+                      unit: str = "byte") -> DataFrame:
     """Write every document's ids, each followed by ``end_id``, in ascending ``doc_id`` order.
 
     One file per task goes to ``folder``, which all executors share (a path or
@@ -71,13 +78,14 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         path = f"{root}/part-{task.partitionId():06d}-{uuid.uuid4().hex[:8]}.ids"
         writer = None
         for rows in batches:
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                if writer is None:
-                    store.create_dir(root)
-                    file = store.open_output_stream(path)
-                    writer = PlaneWriter(file, unit)
-                writer.add(None if pd.isna(doc_id) else int(doc_id),
-                           np.append(encode(text or ""), np.uint32(end_id)))
+            if writer is None and len(rows):
+                store.create_dir(root)
+                file = store.open_output_stream(path)
+                writer = PlaneWriter(file, unit)
+            for at in range(0, len(rows), _DOCS_AT_ONCE):
+                part = rows.iloc[at:at + _DOCS_AT_ONCE]
+                for doc_id, ids in zip(part["doc_id"], encode([t or "" for t in part["text"]])):
+                    writer.add(None if pd.isna(doc_id) else int(doc_id), np.append(ids, np.uint32(end_id)))
         if writer is not None:
             writer.close()
             file.close()
