@@ -82,7 +82,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         "doc_id", "start")
 
 
-@F.pandas_udf("n_words long, n_removed long, kept_sha256 string, text string")
+CUT = "n_words long, n_removed long, kept_sha256 string, text string"
+
+
 def _cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
     out = []
     for text, first in zip(texts, starts):
@@ -108,7 +110,7 @@ def remove_known_passages(docs: DataFrame) -> DataFrame:
     found = repeated_windows(known).groupBy(F.col("doc_id").alias("of_doc")).agg(
         F.collect_set("start").alias("starts"))
     return docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("of_doc"), "left").select(
-        "doc_id", _cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
+        "doc_id", F.pandas_udf(_cut, CUT)("text", "starts").alias("cut")).select("doc_id", "cut.*")
 
 
 def remove_known_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

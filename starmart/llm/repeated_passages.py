@@ -148,7 +148,9 @@ def _repeated_parts(variants: DataFrame, least: int) -> DataFrame:
     return compared.unionByName(counted)
 
 
-@F.pandas_udf("text string, n_removed long, n_spans long, kept_sha256 string")
+CUT = "text string, n_removed long, n_spans long, kept_sha256 string"
+
+
 def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     """Take sorted spans, which may overlap, out of each text's bytes."""
     out = []
@@ -202,7 +204,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     whole = docs.select(F.struct("*").alias("doc"))
     return whole.join(spans, F.col("doc.doc_id") == F.col("of_doc"), "left").select(
-        "doc", _cut("doc.text", "spans.start", "spans.end").alias("cut"))
+        "doc", F.pandas_udf(_cut, CUT)("doc.text", "spans.start", "spans.end").alias("cut"))
 
 
 def remove_repeats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
