@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DecimalType, StructType
+
+
+# decimal digits with an optional sign, fraction and exponent
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,17 +28,18 @@ def text_to_integer(text: Column | str, type_name: str = "int") -> Column:
     ('1.76757E+12') is read through a double and accepted when whole.
     """
     t = F.trim(_col(text))
+    t = F.when(t.rlike(NUMBER), t)  # a cast alone also takes '12d' and 'inf'
     exact = t.try_cast("bigint")
     as_double = t.try_cast("double")
     whole = F.when(~F.isnan(as_double) & (as_double == F.floor(as_double))
                    & (F.abs(as_double) < F.lit(9.0e18)), as_double.cast("bigint"))
-    return F.when(t != "", F.coalesce(exact, whole).try_cast(type_name))
+    return F.coalesce(exact, whole).try_cast(type_name)
 
 
 def text_to_double(text: Column | str) -> Column:
     """Parse trimmed text as a double; blank gives null, 'NaN' gives NaN."""
     t = F.trim(_col(text))
-    return F.when(t != "", t.try_cast("double"))
+    return F.when(t.rlike(NUMBER) | (t == "NaN"), t.try_cast("double"))
 
 
 def unparsed(text: Column | str, parsed: Column) -> Column:
@@ -62,12 +67,3 @@ def cast_on_insert(df: DataFrame, target: StructType) -> DataFrame:
                          f"{len(target.fields)}")
     return df.select([F.col(f"`{c}`").cast(f.dataType).alias(f.name)
                       for c, f in zip(df.columns, target.fields)])
-
-
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast columns by name to a declared schema."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def typed_null(data_type: DataType) -> Column:
-    return F.lit(None).cast(data_type)

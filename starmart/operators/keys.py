@@ -63,11 +63,3 @@ def key_serial_counted(rows: DataFrame, order: Sequence[str | Column],
                            F.shiftright("_mid", _LOCAL_BITS) == F.col("_p"), "inner")
     ids = base.cast("bigint") + F.col("_offset") + local + F.lit(1)
     return joined.withColumn(id_col, ids).drop("_p", "_offset", "_mid"), running
-
-
-def stored_max(table: DataFrame | None, id_col: str) -> int:
-    """Largest id already stored (0 for a missing or empty table); one scalar to the driver."""
-    if table is None:
-        return 0
-    r = table.agg(F.max(id_col).alias("m")).collect()[0]["m"]
-    return int(r) if r is not None else 0

@@ -87,6 +87,27 @@ def hourly_time(songplays: DataFrame) -> DataFrame:
     return cast_on_insert(computed, schemas.HOURLY_TIME)
 
 
+def listens(events: DataFrame) -> DataFrame:
+    """Every play of the log once, in the fact table's columns that need no catalog."""
+    return filter_plays(events).select(
+        epoch_ms_to_second("ts").alias("start_time"), text_to_integer("userId").alias("user_id"),
+        "level")
+
+
+def matched_listens(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Every play once, with the song and artist of at most one catalog record.
+
+    The fact table repeats a play for every matching record, and records are
+    delivered more than once.  Of the records that would match the same plays,
+    the one with the smallest song and artist id is taken.
+    """
+    key = ["title", "artist_name", cast_whole_decimal("duration").alias("duration")]
+    single = (clean_catalog(records).groupBy(*key)
+              .agg(F.min(F.struct("song_id", "artist_id")).alias("r"))
+              .select("title", "artist_name", "duration", "r.*"))
+    return hourly_songplays(events, single)
+
+
 def plays_by_month_and_level(songplays: DataFrame) -> DataFrame:
     """Plays per calendar month and subscription level, with listeners and the share of
     plays matched to the catalog: how much is listened to, by free and paying users."""
@@ -180,23 +201,25 @@ def hourly_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plays_by_month_and_level_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return plays_by_month_and_level(hourly_songplays_query(spark, tables_dir))
+    return plays_by_month_and_level(matched_listens(listen_events(spark, tables_dir),
+                                                    song_records(spark, tables_dir)))
 
 
 def plays_by_hour_and_weekday_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return plays_by_hour_and_weekday(hourly_songplays_query(spark, tables_dir))
+    return plays_by_hour_and_weekday(listens(listen_events(spark, tables_dir)))
 
 
 def level_changes_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return level_changes_by_month(hourly_songplays_query(spark, tables_dir))
+    return level_changes_by_month(listens(listen_events(spark, tables_dir)))
 
 
 def top_artists_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return top_artists_by_month(hourly_songplays_query(spark, tables_dir),
-                                hourly_artists_query(spark, tables_dir))
+    records = song_records(spark, tables_dir)
+    return top_artists_by_month(matched_listens(listen_events(spark, tables_dir), records),
+                                hourly_artists(records))
 
 
 # DuckDB statements of the same results, over the input tables as views.
@@ -246,11 +269,23 @@ SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour,
 FROM ({HOURLY_SONGPLAYS_SQL})
 """
 
+LISTENS_SQL = f"""
+WITH single AS (
+    SELECT title, artist_name, CAST(trunc(duration) AS BIGINT) AS seconds,
+           min({{'song_id': song_id, 'artist_id': artist_id}}) AS r
+    FROM ({CLEAN_CATALOG_SQL}) GROUP BY ALL)
+SELECT make_timestamp((p.ts // 1000) * 1000000) AS start_time,
+       TRY_CAST(trim(p.userId) AS INTEGER) AS user_id, p.level, r.song_id, r.artist_id
+FROM listen_events p LEFT JOIN single s
+  ON s.title = p.song AND s.artist_name = p.artist AND s.seconds = CAST(trunc(p.length) AS BIGINT)
+WHERE p.page = 'NextSong'
+"""
+
 PLAYS_BY_MONTH_AND_LEVEL_SQL = f"""
 SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
        level, count(*) AS plays, count(DISTINCT user_id) AS listeners,
        count(song_id) AS matched_plays
-FROM ({HOURLY_SONGPLAYS_SQL})
+FROM ({LISTENS_SQL})
 GROUP BY 1, 2, 3
 """
 
@@ -259,7 +294,7 @@ WITH counts AS (
     SELECT CAST(year(start_time) AS INTEGER) AS year,
            CAST(month(start_time) AS INTEGER) AS month, artist_id,
            count(*) AS plays, count(DISTINCT user_id) AS listeners
-    FROM ({HOURLY_SONGPLAYS_SQL})
+    FROM ({LISTENS_SQL})
     WHERE artist_id IS NOT NULL
     GROUP BY 1, 2, 3),
 ranked AS (
@@ -276,7 +311,7 @@ WHERE rank <= 10
 PLAYS_BY_HOUR_AND_WEEKDAY_SQL = f"""
 SELECT CAST(hour(start_time) AS INTEGER) AS hour, CAST(isodow(start_time) AS INTEGER) AS weekday,
        count(*) AS plays, count(DISTINCT user_id) AS listeners
-FROM ({HOURLY_SONGPLAYS_SQL})
+FROM ({LISTENS_SQL})
 GROUP BY 1, 2
 """
 
@@ -284,7 +319,7 @@ LEVEL_CHANGES_BY_MONTH_SQL = f"""
 WITH plays AS (
     SELECT CAST(year(start_time) AS INTEGER) AS year,
            CAST(month(start_time) AS INTEGER) AS month, user_id, level, start_time
-    FROM ({HOURLY_SONGPLAYS_SQL})
+    FROM ({LISTENS_SQL})
     WHERE user_id IS NOT NULL AND level IS NOT NULL),
 ordered AS (
     SELECT *, row_number() OVER (PARTITION BY year, month, user_id

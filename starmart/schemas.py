@@ -109,5 +109,3 @@ SONG_IN_USER_AND_SESSION = struct(("user_id", I), ("session_id", I), ("item_in_s
                                   ("last_name", S))
 USER_BY_SONG = struct(("song", S), ("user_id", I), ("first_name", S), ("last_name", S))
 
-CHECK_RESULT = struct(("table_name", S), ("observed", L), ("expected", L),
-                      ("passed", BooleanType()))

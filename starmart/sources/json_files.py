@@ -38,25 +38,42 @@ def scan_json_files(spark: SparkSession, folder: str, schema: StructType = EVENT
                     name_depth: int = 4, pattern: str = "*.json") -> DataFrame:
     """Read JSON-lines files under ``folder`` with a declared schema.
 
-    An absent field gives null; keys match with exact spelling; malformed
-    lines are dropped.
+    Lines are read as text and parsed as ``scan_json_schema`` does, so a value of
+    the wrong type costs that field and not the line.
     """
-    df = (spark.read.schema(schema).option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", pattern).option("mode", "DROPMALFORMED").json(folder))
-    return df.select(relative_name(F.col("_metadata.file_path"), name_depth)
-                     .alias("source_file"), *schema.fieldNames())
+    return scan_json_schema(scan_json_lines(spark, folder, name_depth, pattern), schema,
+                            keep=("source_file",))
+
+
+def scan_json_lines(spark: SparkSession, folder: str, name_depth: int = 4,
+                    pattern: str = "*.json") -> DataFrame:
+    """The text lines of all files under ``folder``: ``source_file`` and ``line``."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+             .text(folder))
+    return lines.select(relative_name(F.col("_metadata.file_path"), name_depth)
+                        .alias("source_file"), F.col("value").alias("line"))
+
+
+def parsed_list(line: Column) -> Column:
+    """The line parsed as the content of a JSON list; null when that isn't valid.
+
+    A parser stops after the first value of a text.  Inside a list's brackets
+    whatever follows that value shows: a second object is a second element, and
+    other text makes the list invalid.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when the text parsed as JSON and is an object (not a number, array or
-    string); blank and cut-off lines are not."""
-    return F.coalesce(parsed.isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
+    """True when ``parsed`` (see ``parsed_list``) holds one element, an object."""
+    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{") & single, F.lit(False))
 
 
 def well_formed(line: Column | str) -> Column:
-    """True when the text is one complete JSON object."""
+    """True when the text is one complete JSON object and nothing else."""
     text = F.col(line) if isinstance(line, str) else line
-    return is_object(text, F.try_parse_json(text))
+    return is_object(text, parsed_list(text))
 
 
 def scan_json_schema(lines: DataFrame, schema: StructType = EVENT_SCHEMA,
@@ -99,11 +116,11 @@ def stage_json_paths(lines: DataFrame, paths: list[tuple[int, str, str]],
     """
     ordered = sorted(paths)
     types = {f.name: f.dataType for f in schema.fields}
-    parsed = lines.select(*where, F.col(line).alias("_line"),
-                          F.try_parse_json(F.col(line)).alias("_v"))
+    parsed = lines.select(*where, F.col(line).alias("_line"), parsed_list(F.col(line)).alias("_v"))
     good = is_object(F.col("_line"), F.col("_v"))
     staged = parsed.where(good).select(
-        *[_path_value(F.col("_v"), p, types[c], c).alias(c) for _, p, c in ordered])
+        *[_path_value(F.col("_v"), f"$[0]{p.removeprefix('$')}", types[c], c).alias(c)
+          for _, p, c in ordered])
     quarantine = parsed.where(~good).select(*where, F.col("_line").alias("line"))
     return staged.select(*schema.fieldNames()), quarantine
 

@@ -7,7 +7,8 @@ Each batch writes, per table, its last row per key together with that
 line-order key into the batch's partition; the current table keeps, per key,
 the row latest in (file, line) order over all batches, so the result does not
 depend on the order files were delivered in.  Rows whose key text is not an
-integer go to a quarantine.
+integer go to a quarantine, and so do damaged lines, such as one cut off when
+its file was delivered; the rest of the file is loaded.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ ORDER_FIELDS = [("source_file", schemas.S), ("_block", schemas.L), ("_pos", sche
 TABLE_SCHEMAS = {"song_in_session": schemas.SONG_IN_SESSION,
                  "song_in_user_and_session": schemas.SONG_IN_USER_AND_SESSION,
                  "user_by_song": schemas.USER_BY_SONG}
+DAMAGED = "_damaged"  # the text of a line that doesn't have the declared fields
 QUARANTINE = schemas.struct(("source_file", schemas.S), ("table_name", schemas.S),
                             ("raw", schemas.S))
 
@@ -50,9 +52,12 @@ class ServingState:
 
 def serve_batch(state: ServingState, rows: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of CSV rows; safe to run again for the same batch id."""
-    ordered = rows.withColumn("_pos", F.monotonically_increasing_id())
+    damaged = rows.where(F.col(DAMAGED).isNotNull()).select(
+        "source_file", F.lit("csv_line").alias("table_name"), F.col(DAMAGED).alias("raw"))
+    ordered = (rows.withColumn("_pos", F.monotonically_increasing_id())
+               .where(F.col(DAMAGED).isNull()).drop(DAMAGED))
     extract = serving.play_extract(ordered, LINE_ORDER)
-    bad = []
+    bad = [damaged]
     for table in serving.SERVING_TABLES:
         good, quarantine = serving.typed_rows(extract, table, LINE_ORDER)
         latest = last_per_key(good.withColumns({f"_k{i}": F.col(c) for i, c in
@@ -72,15 +77,16 @@ def serve_batch(state: ServingState, rows: DataFrame, batch_id: int) -> None:
 def csv_stream(spark: SparkSession, csv_dir: str, glob: str = "*.csv",
                files_per_batch: int | None = None, name_depth: int = 2) -> DataFrame:
     """New CSV log files under ``csv_dir`` as a stream of text rows."""
-    reader = spark.readStream.schema(CSV_SCHEMA)
-    for k, v in CSV_LOG_OPTIONS.items():
+    reader = spark.readStream.schema(StructType([*CSV_SCHEMA.fields, StructField(DAMAGED, schemas.S)]))
+    options = CSV_LOG_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGED}
+    for k, v in options.items():
         reader = reader.option(k, v)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.csv(f"{csv_dir.rstrip('/')}/{glob}")
     return stream.select(relative_name(F.col("_metadata.file_path"), name_depth)
                          .alias("source_file"),
-                         F.col("_metadata.file_block_start").alias("_block"),
+                         F.col("_metadata.file_block_start").alias("_block"), DAMAGED,
                          *[F.coalesce(F.col(c), F.lit("")).alias(c)
                            for c in CSV_SCHEMA.fieldNames()])
 

@@ -134,9 +134,8 @@ def test_incremental_load_restart_and_replay(spark):
     # replaying the last batch changes nothing
     events = spark.read.schema(schemas.EVENT_SCHEMA).json(f"{inbox}/{names[2]}")
     events = events.withColumn("source_file", F.lit(f"inbox/{names[2]}"))
-    songs, artists = state.catalog(catalog)
-    load_batch(state, state.lookup(songs, artists), events, 2)
-    again = {r[0]: r[1] for r in upsert_report(state, songs, artists).collect()}
+    load_batch(state, state.lookup(), events, 2)
+    again = {r[0]: r[1] for r in upsert_report(state).collect()}
     assert again == counts
 
 
