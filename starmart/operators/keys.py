@@ -22,7 +22,8 @@ def key_serial(rows: DataFrame, order: Sequence[str | Column], id_col: str = "so
     """Dense ids ``start + 1 .. start + N`` following ``order``, without a global window.
 
     1. Range-partition on ``order`` and sort each partition: partition i holds
-       only keys below those of partition i + 1, spread over many tasks.
+       only keys below those of partition i + 1, spread over many tasks.  With an
+       empty ``order`` any numbering will do, and rows stay where they are.
     2. Checkpoint to the shared folder, so the sampled range bounds and row
        positions are fixed even if a task is retried on another executor.
     3. Count rows per partition (one small row per partition reaches the
@@ -43,7 +44,7 @@ def key_serial_counted(rows: DataFrame, order: Sequence[str | Column],
     spark = rows.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order) if order else rows)
     staged = ordered.checkpoint(eager=True)
     mono = F.monotonically_increasing_id()
     with_pos = staged.withColumn("_mid", mono)

@@ -96,7 +96,8 @@ def run_serving(spark: SparkSession, csv_rows: DataFrame, store: TableStore,
     and sorted by (partition key, clustering key), and is rewritten as a new
     version; a rerun on the same input leaves it unchanged.
     """
-    extract = serving.play_extract(csv_rows)
+    # kept while the job runs: all tables and their quarantines come from one read of the log
+    extract = serving.play_extract(csv_rows).persist()
     # each run writes its extract as a new version folder; earlier ones are kept
     version = f"{extract_path.rstrip('/')}/v-{time.time_ns() // 1_000_000:013d}"
     serving.write_extract(extract, version)
@@ -109,6 +110,7 @@ def run_serving(spark: SparkSession, csv_rows: DataFrame, store: TableStore,
             store.replace("quarantine", quarantine)
         else:
             store.append("quarantine", quarantine)
+    extract.unpersist()
     counts = {"play_extract": written}
     counts.update({t.name: store.read(t.name) for t in serving.SERVING_TABLES})
     return count_rows(counts)
@@ -135,7 +137,7 @@ def staged_as_log(staged: DataFrame) -> DataFrame:
 
 
 def run_warehouse(spark: SparkSession, records: DataFrame, events: DataFrame,
-                  store: TableStore, buckets: int = 8) -> DataFrame:
+                  store: TableStore, buckets: int | None = None) -> DataFrame:
     """Stage both inputs (replacing staging), then append the five star tables.
 
     songplays is bucketed by artist_id and sorted by start_time; time is

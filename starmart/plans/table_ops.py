@@ -68,13 +68,17 @@ def restage_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layout_dist_sort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warehouse time stored sorted by start_time and songplays bucketed by artist_id;
-    returns the stored time table."""
+    """The warehouse tables stored for joins: songplays bucketed by artist_id, all others
+    sorted by their key; returns the stored time table."""
     store = _store(spark, "layout")
     events, records = listen_events(spark, tables_dir), song_records(spark, tables_dir)
+    for table, rows, key in (("songs", warehouse.warehouse_songs(records), "song_id"),
+                             ("artists", warehouse.warehouse_artists(records), "artist_id"),
+                             ("users", warehouse.warehouse_users(events), "user_id")):
+        store.save_sorted(table, rows, [key], "errorifexists")
     store.save_sorted("time", warehouse.warehouse_time(events), ["start_time"], "errorifexists")
     store.save_bucketed("songplays", warehouse.warehouse_songplays(events, records),
-                        "artist_id", ["start_time"], 8, "errorifexists")
+                        "artist_id", ["start_time"], mode="errorifexists")
     return store.read("time")
 
 
@@ -87,11 +91,21 @@ def reset_tables_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jdbc_table_io(spark: SparkSession, rows: DataFrame, url: str, table: str,
-                  properties: dict | None = None) -> DataFrame:
-    """Write rows to a database table (replacing its contents), read them back by query."""
+                  properties: dict | None = None, split_by: str | None = None) -> DataFrame:
+    """Write rows to a database table (replacing its contents), read them back by query.
+
+    With ``split_by``, an integer column, the read is split into ranges of it over as
+    many connections as there are shuffle partitions; otherwise one connection reads all.
+    """
     jdbc_write(rows, url, table, properties, "overwrite")
     cols = ", ".join(f'"{c}"' for c in rows.columns)
-    return jdbc_query(spark, url, f"SELECT {cols} FROM {table}", properties)
+    query, parts = f"SELECT {cols} FROM {table}", None
+    if split_by:
+        ends = jdbc_query(spark, url, f'SELECT min("{split_by}"), max("{split_by}") FROM {table}',
+                          properties).first()
+        if ends[0] is not None and ends[0] < ends[1]:
+            parts = (split_by, ends[0], ends[1], int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return jdbc_query(spark, url, query, properties, parts)
 
 
 def jdbc_table_io_query(spark: SparkSession, tables_dir: str, url: str | None = None
@@ -105,7 +119,7 @@ def jdbc_table_io_query(spark: SparkSession, tables_dir: str, url: str | None =
     url = url or f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:8]};create=true"
     users = upsert.upsert_users_query(spark, tables_dir)
     jdbc_write(users, url, "users", None, "overwrite")
-    return jdbc_table_io(spark, users, url, "users")
+    return jdbc_table_io(spark, users, url, "users", split_by="user_id")
 
 
 def quarantine_report(records: DataFrame, csv_rows: DataFrame, lines: DataFrame
@@ -159,16 +173,14 @@ def check_scalar_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every target, expected not 0; a failed check stops with an error."""
     targets = hourly_targets(spark, tables_dir)
     report = check_scalar(spark, targets, [0] * len(targets), "not_equal")
-    gate(report, list(targets))
-    return report
+    return spark.createDataFrame(gate(report, list(targets)), report.schema)
 
 
 def check_not_null_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of the required columns; a null in one stops with an error."""
     targets = hourly_targets(spark, tables_dir)
     report = check_not_null({t: (targets[t], cols) for t, cols in REQUIRED_COLUMNS.items()})
-    gate_not_null(report)
-    return report
+    return spark.createDataFrame(gate_not_null(report), report.schema)
 
 
 def check_primary_key_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,11 +124,13 @@ def upsert_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame,
 def songplays_counted(events: DataFrame, lookup: DataFrame, start: int = 0,
                       arrival: Sequence[str] = EVENT_ARRIVAL) -> tuple[DataFrame, int]:
     """Fact rows of the plays in ``events`` looked up in a prepared song lookup
-    (see ``song_lookup``), numbered in ``arrival`` order, and the number of plays."""
+    (see ``song_lookup``), numbered in ``arrival`` order, and the number of plays.
+
+    Plays are numbered before the lookup, so sampling their ranges joins nothing.
+    """
     plays = filter_plays(events).select(*arrival, *PLAY_TIEBREAK)
-    looked = lookup_first_match(plays, lookup)
-    keyed, n = key_serial_counted(looked, [*arrival, *PLAY_TIEBREAK], "songplay_id", start)
-    return keyed.select("songplay_id", F.col("ts").alias("start_time"),
+    keyed, n = key_serial_counted(plays, [*arrival, *PLAY_TIEBREAK], "songplay_id", start)
+    return lookup_first_match(keyed, lookup).select("songplay_id", F.col("ts").alias("start_time"),
                         text_to_integer("userId").alias("user_id"), "level", "song_id",
                         "artist_id", F.col("sessionId").alias("session_id"), "location",
                         F.col("userAgent").alias("user_agent")), n

@@ -81,9 +81,12 @@ def warehouse_songplays(events: DataFrame, records: DataFrame, start: int = 0) -
 
 def warehouse_songplays_counted(events: DataFrame, records: DataFrame, start: int = 0
                                 ) -> tuple[DataFrame, int]:
-    """``warehouse_songplays`` and N, the number of fact rows numbered."""
+    """``warehouse_songplays`` and N, the number of fact rows numbered.
+
+    Any numbering will do, so the distinct tuples are numbered as they lie.
+    """
     tuples = warehouse_fact_tuples(events, records)
-    keyed, n = key_serial_counted(tuples, FACT_TUPLE, "songplay_id", start)
+    keyed, n = key_serial_counted(tuples, [], "songplay_id", start)
     return keyed.select("songplay_id", *FACT_TUPLE), n
 
 

@@ -186,11 +186,20 @@ class TableStore:
         self.replace(table, self.spark.createDataFrame([], schema), schema)
 
     def save_bucketed(self, table: str, rows: DataFrame, dist_key: str,
-                      sort_key: Sequence[str], buckets: int, mode: str = "append") -> None:
-        """Store (or append to) a table bucketed by ``dist_key``, each bucket sorted."""
+                      sort_key: Sequence[str], buckets: int | None = None,
+                      mode: str = "append") -> None:
+        """Store (or append to) a table bucketed by ``dist_key``, each bucket sorted.
+
+        A stored table keeps its number of buckets; a new one has ``buckets``, by
+        default as many as there are shuffle partitions.
+        """
         from starmart.sinks.layout import save_dist_sort
         if self.exists(table):
             rows = cast_on_insert(rows, self.schema(table))
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+            stored = described.where("col_name = 'Num Buckets'").first()
+            buckets = int(stored["data_type"]) if stored else buckets
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         path = f"{self.root}/{table}/bucketed"
         save_dist_sort(rows, f"{self.database}.{table}", dist_key, sort_key, buckets, mode,
                        path=path)
@@ -217,7 +226,15 @@ def jdbc_write(rows: DataFrame, url: str, table: str, properties: dict | None =
 
 
 def jdbc_query(spark: SparkSession, url: str, query: str, properties: dict | None = None,
-               ) -> DataFrame:
-    """Read the result of a query over a JDBC connection."""
-    return (spark.read.format("jdbc").option("url", url).option("query", query)
-            .options(**(properties or {})).load())
+               parts: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """Read the result of a query over JDBC.
+
+    ``parts`` (column, lowest value, highest value, number) splits it into ranges
+    of an integer column, each read over a connection of its own.
+    """
+    reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+    if not parts:
+        return reader.option("query", query).load()
+    names = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+    return (reader.option("dbtable", f"({query}) part")
+            .options(**dict(zip(names, map(str, parts)))).load())

@@ -95,8 +95,7 @@ def test_catalog_load_that_was_stopped_is_done_again_and_growth_is_taken_in(spar
     # what a stopped write leaves: rows of a load without its commit, and temporary files
     state = UpsertState(spark, tables)
     state.songs.write(spark.createDataFrame([], schemas.LAKE_SONGS), 0)
-    for name in ("songs", "lookup"):
-        _write(f"{tables}/{name}/_temporary/0/part", ["unfinished"])
+    _write(f"{tables}/songs/_temporary/0/part", ["unfinished"])
     _log_files(inbox, {"2026/01/a.json": [_event(1, 10, 0, 1767600000000)]})
     args = (f"{base}/ck", None, "*/*/*.json")
     incremental_load(spark, inbox, _records(spark, ("S1", "Tide")), tables, *args)
