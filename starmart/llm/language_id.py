@@ -18,7 +18,7 @@ from starmart.llm.corpus import read_documents, without
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 500  # labelled documents to learn from, about, for each language
 SNIPPETS = 4  # pieces taken from each of them, spread over the text
-MIN_SCORE = 0.5  # a corpus keeps documents whose language is at least this likely
+MIN_SCORE = 0.35  # a corpus keeps documents whose language is at least this likely
 _LETTER = regex.compile(r"\p{L}")
 
 
