@@ -41,6 +41,22 @@ def load_append_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("songplays")
 
 
+INSERT_COLUMNS = ["user_agent", "location", "session_id", "artist_id", "song_id", "level", "user_id",
+                  "start_time"]
+
+
+def load_by_column_list_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse facts appended twice by a column list in an order of its own; the table
+    numbers its key."""
+    store = _store(spark, "columns")
+    others = [(f.name, f.dataType) for f in schemas.HOURLY_SONGPLAYS.fields[1:]]
+    store.create("songplays", schemas.struct(("songplay_id", schemas.L), *others))
+    facts = warehouse.warehouse_fact_tuples(listen_events(spark, tables_dir), song_records(spark, tables_dir))
+    for _ in range(2):
+        store.append_keyed("songplays", facts.select(*INSERT_COLUMNS), INSERT_COLUMNS, "songplay_id")
+    return store.read("songplays")
+
+
 def load_clear_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The songplays table after loading, then clearing in delete mode: no rows."""
     store = _store(spark, "clear")

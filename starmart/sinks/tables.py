@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.casts import cast_on_insert
+from starmart.operators.keys import key_serial_counted
 from starmart.schemas import I, L, S, struct
 
 LOAD_MODES = ("insert", "delete")
@@ -165,11 +166,35 @@ class TableStore:
         conformed.write.mode("errorifexists").parquet(path)
         self._point(table, path, schema)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows bound by position to the table's columns (cast to its types)."""
-        conformed = cast_on_insert(rows, self.schema(table))
+    def append(self, table: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
+        """Append rows bound by position to the table's columns (cast to its types).
+
+        With ``columns``, each value goes to the column named at its place, and
+        columns that aren't named are null.  A list that names an unknown column,
+        names one twice or doesn't fit the rows is refused before anything is stored.
+        """
+        schema = self.schema(table)
+        if columns is not None:
+            unknown = sorted(set(columns) - set(schema.fieldNames()))
+            if unknown or len(set(columns)) != len(columns) or len(columns) != len(rows.columns):
+                raise ValueError(f"column list {list(columns)} doesn't fit table {table!r} and "
+                                 f"rows of {len(rows.columns)} columns; unknown: {unknown}")
+            named = rows.toDF(*columns)
+            rows = named.select(*[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                  for f in schema.fields])
+        conformed = cast_on_insert(rows, schema)
         conformed.write.insertInto(self.name(table), overwrite=False)
 
+    def append_keyed(self, table: str, rows: DataFrame, columns: Sequence[str], key: str) -> None:
+        """Append by column list, the table numbering ``key`` on from its largest value."""
+        if key in columns:
+            raise ValueError(f"{key!r} is generated and can't be in the column list")
+        start = self.last_id(table, key)
+        self.append(table, rows.limit(0), columns)  # refuses a wrong list before rows are computed
+        keyed, count = key_serial_counted(rows.toDF(*columns), [], key, start)
+        self.append(table, keyed.select(key, *columns), [key, *columns])
+        self.log_last_id(table, start + count)
+
     def load(self, table: str, rows: DataFrame | None, mode: str = "insert") -> None:
         """Load a query result: ``insert`` appends it, ``delete`` empties the table
         (and does not reload it)."""

@@ -2,8 +2,8 @@
 
 import pytest
 
-from starmart.plans import (activity, hourly, lake, serving, table_ops, table_queries as q,
-                            upsert, warehouse)
+from starmart.plans import (activity, hourly, lake, listeners, reconcile, serving, table_ops,
+                            table_queries as q, upsert, warehouse)
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
 
@@ -24,6 +24,11 @@ CASES = [
     ("quarantine_report", table_ops.quarantine_report_query, table_ops.QUARANTINE_REPORT_SQL),
     ("listen_sessions", activity.listen_sessions_query, activity.LISTEN_SESSIONS_SQL),
     ("skew_report", activity.skew_report_query, activity.SKEW_REPORT_SQL),
+    ("weekly_retention", listeners.weekly_retention_query, listeners.WEEKLY_RETENTION_SQL),
+    ("users_history", listeners.users_history_query, listeners.USERS_HISTORY_SQL),
+    ("songs_played_together", listeners.songs_played_together_query,
+     listeners.SONGS_PLAYED_TOGETHER_SQL),
+    ("reconcile_loads", reconcile.reconcile_loads_query, reconcile.RECONCILE_LOADS_SQL),
     ("upsert_songs", upsert.upsert_songs_query, upsert.UPSERT_SONGS_SQL),
     ("upsert_artists", upsert.upsert_artists_query, upsert.UPSERT_ARTISTS_SQL),
     ("upsert_users", upsert.upsert_users_query, upsert.UPSERT_USERS_SQL),
