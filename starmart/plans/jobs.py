@@ -14,6 +14,7 @@ Each job returns a small report DataFrame of table names and row counts.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from starmart.sinks.layout import sorted_ranges
 from starmart.sinks.tables import TableStore
 from starmart.session import new_run_dir, use_utc
 from starmart.sources.json_files import scan_json_files, stage_json_auto
+from starmart.sources.raw_files import read_catalog, read_csv_log, read_log
 from starmart.sources.tables import event_csv_rows, listen_events, song_records
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
@@ -53,8 +55,8 @@ def _report(store: TableStore, tables: list[str]) -> DataFrame:
 
 # Keyed-insert job.
 
-def run_upsert(spark: SparkSession, records: DataFrame, events: DataFrame,
-               store: TableStore) -> DataFrame:
+def run_upsert(spark: SparkSession, records: DataFrame, events: DataFrame, store: TableStore,
+               arrival: Sequence[str] = schemas.EVENT_ARRIVAL) -> DataFrame:
     """Load the catalog, then the log, into the five upsert tables.
 
     Catalog records with a null song or artist id go to a quarantine table.
@@ -72,11 +74,11 @@ def run_upsert(spark: SparkSession, records: DataFrame, events: DataFrame,
 
     store.append("songs", upsert.new_songs(records, store.read("songs")))
     store.append("artists", upsert.new_artists(records, store.read("artists")))
-    store.replace("users", upsert.upsert_users(events, store.read("users")))
+    store.replace("users", upsert.upsert_users(events, store.read("users"), arrival))
     store.append("time", upsert.new_time(events, store.read("time")))
     start = store.last_id("songplays", "songplay_id")
     lookup = song_lookup(store.read("songs"), store.read("artists"))
-    facts, plays = upsert.songplays_counted(events, lookup, start)
+    facts, plays = upsert.songplays_counted(events, lookup, start, arrival)
     store.append("songplays", facts)
     store.log_last_id("songplays", start + plays)
     return _report(store, STAR_TABLES)
@@ -190,6 +192,39 @@ def run_lake_from_files(spark: SparkSession, song_dir: str, log_dir: str, root:
     return run_lake(spark, records, events, root)
 
 
+# All jobs from raw files.
+
+def run_from_files(spark: SparkSession, song_dir: str, log_dir: str, csv_dir: str, root: str,
+                   paths: list[tuple[int, str, str]] | None = None) -> DataFrame:
+    """All five jobs from folders of raw files alone; their reports in one table.
+
+    The files are parsed once and the rows kept under ``root``, where each job then
+    has tables of its own.  Lines and events that no job can use go to
+    ``root/refused`` with their file and line number.
+    """
+    use_utc(spark)
+    parts = {"records": read_catalog(spark, song_dir), "events": read_log(spark, log_dir, paths),
+             "csv_rows": read_csv_log(spark, csv_dir)}
+    raw = {}
+    for name, (rows, refused) in parts.items():
+        rows.write.mode("errorifexists").parquet(f"{root}/raw/{name}")
+        refused.write.mode("append").parquet(f"{root}/refused")
+        raw[name] = spark.read.schema(rows.schema).parquet(f"{root}/raw/{name}")
+    records, events = raw["records"], raw["events"]
+    stores = {job: TableStore(spark, f"{root}/{job}") for job in ("upsert", "serving", "warehouse", "hourly")}
+    reports = {
+        "upsert": run_upsert(spark, records, events, stores["upsert"], schemas.RECORD_ARRIVAL),
+        "serving": run_serving(spark, raw["csv_rows"], stores["serving"], f"{root}/play_extract"),
+        "warehouse": run_warehouse(spark, records, events, stores["warehouse"]),
+        "lake": run_lake(spark, records, events, f"{root}/lake"),
+        "hourly": run_hourly(spark, records, events, stores["hourly"])}
+    named = [r.select(F.lit(job).alias("job"), "table_name", "row_count") for job, r in reports.items()]
+    out = named[0]
+    for n in named[1:]:
+        out = out.unionByName(n)
+    return out
+
+
 # Scheduled (hourly) job.
 
 HOURLY_SCHEMAS = {"songplays": schemas.HOURLY_SONGPLAYS, "users": schemas.HOURLY_USERS,

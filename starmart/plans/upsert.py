@@ -81,9 +81,10 @@ def user_rows(events: DataFrame, arrival: Sequence[str] = EVENT_ARRIVAL) -> Data
                         *arrival).where(F.col("user_id").isNotNull())
 
 
-def upsert_users(events: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def upsert_users(events: DataFrame, target: DataFrame | None = None,
+                 arrival: Sequence[str] = EVENT_ARRIVAL) -> DataFrame:
     """One row per listener: profile from the first play, level from the latest."""
-    return upsert_columns(target, user_rows(events), ["user_id"], ["level"], EVENT_ARRIVAL,
+    return upsert_columns(target, user_rows(events, arrival), ["user_id"], ["level"], arrival,
                           USER_COLUMNS)
 
 
@@ -128,7 +129,8 @@ def songplays_counted(events: DataFrame, lookup: DataFrame, start: int = 0,
 
     Plays are numbered before the lookup, so sampling their ranges joins nothing.
     """
-    plays = filter_plays(events).select(*arrival, *PLAY_TIEBREAK)
+    plays = filter_plays(events).select(*dict.fromkeys(
+        [*arrival, "ts", "sessionId", *PLAY_TIEBREAK]))
     keyed, n = key_serial_counted(plays, [*arrival, *PLAY_TIEBREAK], "songplay_id", start)
     return lookup_first_match(keyed, lookup).select("songplay_id", F.col("ts").alias("start_time"),
                         text_to_integer("userId").alias("user_id"), "level", "song_id",

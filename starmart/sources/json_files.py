@@ -105,24 +105,26 @@ def _path_value(v: Column, path: str, data_type: DataType | str, column: str) ->
 
 def stage_json_paths(lines: DataFrame, paths: list[tuple[int, str, str]],
                      schema: StructType, line: str = "line",
-                     where: tuple[str, ...] = ("source_file", "line_no")
+                     where: tuple[str, ...] = ("source_file", "line_no"),
+                     keep: tuple[str, ...] = ()
                      ) -> tuple[DataFrame, DataFrame]:
     """Stage JSON lines into typed columns: column ``i`` from the ``i``-th JSON path.
 
     ``paths`` is the ordered path list as (position, json_path, staging_column);
     it is metadata (one entry per column), not data.  Each line is parsed
-    once into a variant and every path is extracted from it.  Returns
+    once into a variant and every path is extracted from it; columns in ``keep``
+    (of ``where``, or the line) go along unchanged.  Returns
     (staged rows, quarantine of blank or malformed lines with file and line).
     """
     ordered = sorted(paths)
     types = {f.name: f.dataType for f in schema.fields}
     parsed = lines.select(*where, F.col(line).alias("_line"), parsed_list(F.col(line)).alias("_v"))
     good = is_object(F.col("_line"), F.col("_v"))
-    staged = parsed.where(good).select(
-        *[_path_value(F.col("_v"), f"$[0]{p.removeprefix('$')}", types[c], c).alias(c)
+    staged = parsed.where(good).withColumnRenamed("_line", line).select(
+        *keep, *[_path_value(F.col("_v"), f"$[0]{p.removeprefix('$')}", types[c], c).alias(c)
           for _, p, c in ordered])
     quarantine = parsed.where(~good).select(*where, F.col("_line").alias("line"))
-    return staged.select(*schema.fieldNames()), quarantine
+    return staged.select(*keep, *schema.fieldNames()), quarantine
 
 
 def stage_json_auto(records: DataFrame, schema: StructType = STAGING_SONGS) -> DataFrame:
