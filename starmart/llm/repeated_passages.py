@@ -31,7 +31,9 @@ from starmart.llm.repeat_tree import repeat_groups
 
 LEAST_BYTES = 400
 BLOCK = 64  # bytes of an anchor, a power of two
-MOST_VARIANTS = 1000
+# A variant is compared at most once per byte of its surroundings, so the work on one
+# anchor block grows in proportion to its variants: this many are some 15 MB and a few seconds.
+MOST_VARIANTS = 20_000
 VARIANTS_PER_TASK_GROUP = 5000  # on average
 _PLACE_BITS = 24
 _BYTES_AT_ONCE = 1 << 22  # of one text; below 1 << _PLACE_BITS
