@@ -5,7 +5,8 @@ holds the first document of each block.  Any ``WINDOW`` consecutive words contai
 one such block whole, so probing the index with every rolling ``BLOCK``-word
 window of every document meets each repeated passage.  Around the hits, whole
 ``WINDOW``-word windows are compared, and runs of repeated windows make up the
-maximal repeats.
+maximal repeats.  A text that an earlier document repeats whole needs no such
+comparison.
 """
 
 from __future__ import annotations
@@ -29,67 +30,82 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def block_hashes(words: list[bytes]) -> np.ndarray:
-    """A signed 64-bit hash of the ``BLOCK`` words from each position."""
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(0, len(words) - BLOCK + 1)
+def _rolling(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each position, from the hashes of the words."""
+    count = max(0, len(hashes) - size + 1)
     total = np.zeros(count, np.uint64)
-    for k in range(BLOCK):
-        total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + h[k:k + count]
+    for k in range(size):
+        total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k:k + count]
     return total.view(np.int64)
 
 
+def _word_hashes(text: str) -> np.ndarray:
+    words = _words(text)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def _blocks(step: int):
     """The blocks that start at every ``step``-th word, once per document."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), 500):
                 part = rows.iloc[at:at + 500]
-                found = [np.unique(block_hashes(_words(t))[::step]) for t in part["text"]]
+                found = [np.unique(_rolling(_word_hashes(t), BLOCK)[::step]) for t in part["text"]]
                 yield pd.DataFrame({"block": np.concatenate(found),
                                     "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(x) for x in found])})
     return run
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every window that contains a block with a hit."""
+    """Every window that contains a block with a hit, as 96 bits of hash."""
+    reach = WINDOW - BLOCK + 1
     for rows in batches:
+        out = []
         for doc_id, text, hits in zip(rows["doc_id"], rows["text"], rows["hits"]):
-            words = _words(text)
-            ends = np.cumsum([0, *[len(w) + 1 for w in words]])
-            joined = b" ".join(words)
-            hit = np.isin(block_hashes(words), hits)
-            near = np.convolve(hit, np.ones(WINDOW - BLOCK + 1, int))[WINDOW - BLOCK:][:max(0, len(words) - WINDOW + 1)]
-            starts = np.flatnonzero(near)
-            yield pd.DataFrame({
-                "window": [xxhash.xxh3_128_digest(joined[a:b - 1]) for a, b in
-                           zip(ends[starts].tolist(), ends[starts + WINDOW].tolist())],
-                "doc_id": doc_id, "start": starts})
-
-
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, start): windows whose words also start in a document with a smaller id."""
+            words = _word_hashes(text)
+            near = np.convolve(np.isin(_rolling(words, BLOCK), hits), np.ones(reach, int))[reach - 1:]
+            starts = np.flatnonzero(near[:max(0, len(words) - WINDOW + 1)])
+            more = _rolling(words * np.uint64(0xC2B2AE3D27D4EB4F) ^ (words >> np.uint64(31)), WINDOW)[starts]
+            out.append((_rolling(words, WINDOW)[starts], (more >> 32).astype(np.int32),
+                        np.full(len(starts), doc_id), starts.astype(np.int32)))
+        if out:
+            yield pd.DataFrame(dict(zip(("window", "more", "doc_id", "start"), map(np.concatenate, zip(*out)))))
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of every document whose whole text an earlier one has."""
+    texts = docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n"))
+    return texts.join(first.where("n > 1"), "digest").where("doc_id > first_doc").select("doc_id")
+
+
+def repeated_windows(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(doc_id, start): windows whose words also start in a document with a smaller id.
+
+    ``copies`` (see ``later_copies``) are left out; an earlier document stands for each.
+    """
     columns = "block long, doc_id long"
     first = docs.mapInPandas(_blocks(BLOCK), columns).groupBy("block").agg(F.min("doc_id").alias("first_doc"))
     hits = docs.mapInPandas(_blocks(1), columns).join(first, "block").where("doc_id <> first_doc")
     marks = stored(hits, "block-hits")
     both = marks.select("doc_id", "block").union(marks.select("first_doc", "block").distinct())
-    marked = both.groupBy("doc_id").agg(F.collect_set("block").alias("hits"))
+    marked = both.join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_set("block").alias("hits"))
     windows = stored(docs.join(marked, "doc_id").mapInPandas(
-        _windows, "window binary, doc_id long, start long"), "hit-windows")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    return windows.join(earliest.where("earliest < latest"), "window").where("doc_id > earliest").select(
+        _windows, "window long, more int, doc_id long, start int"), "hit-windows")
+    key = ["window", "more"]
+    earliest = windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    return windows.join(earliest.where("earliest < latest"), key).where("doc_id > earliest").select(
         "doc_id", "start")
 
 
 CUT = "n_words long, n_removed long, kept_sha256 string, text string"
 
 
-def _cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+def _cut(texts: pd.Series, starts: pd.Series, copied: pd.Series) -> pd.DataFrame:
     out = []
-    for text, first in zip(texts, starts):
+    for text, first, whole in zip(texts, starts, copied):
         words = _words(text)
-        kept = np.ones(len(words), bool)
+        kept = np.full(len(words), not whole or len(words) < WINDOW)
         for at in first if first is not None else ():
             kept[at:at + WINDOW] = False
         rest = b" ".join([w for w, k in zip(words, kept) if k])
@@ -107,10 +123,13 @@ def remove_known_passages(docs: DataFrame) -> DataFrame:
     are one document.
     """
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    found = repeated_windows(known).groupBy(F.col("doc_id").alias("of_doc")).agg(
-        F.collect_set("start").alias("starts"))
-    return docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("of_doc"), "left").select(
-        "doc_id", F.pandas_udf(_cut, CUT)("text", "starts").alias("cut")).select("doc_id", "cut.*")
+    copies = stored(later_copies(known), "later-copies")
+    windows = repeated_windows(known, copies).unionByName(copies.withColumn("start", F.lit(None).cast("int")))
+    found = windows.groupBy(F.col("doc_id").alias("of_doc")).agg(
+        F.collect_set("start").alias("starts"), F.bool_or(F.col("start").isNull()).alias("copied"))
+    joined = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("of_doc"), "left")
+    cut = F.pandas_udf(_cut, CUT)("text", "starts", F.coalesce("copied", F.lit(False)))
+    return joined.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
 
 def remove_known_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

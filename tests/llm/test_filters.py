@@ -100,7 +100,8 @@ def test_model_equals_a_reference_and_sums_to_one(spark):
     sums = np.exp(log_p.astype(float)).reshape(-1, kneser_ney.CLASSES).sum(axis=1)
     assert np.allclose(sums, 1, atol=1e-4)
     p, size = _reference_model([*texts, ""], order), kneser_ney.CLASSES
-    for code in np.random.default_rng(2).integers(0, size ** order, 300).tolist() + kneser_ney.codes(texts[0], order)[:50].tolist():
+    seen = kneser_ney.codes(texts[0], order)[:50].tolist()
+    for code in seen + np.random.default_rng(2).integers(0, size ** order, 300).tolist():
         gram = (code // size ** 2, code // size % size, code % size)
         assert math.isclose(math.exp(log_p[code]), p(gram), rel_tol=1e-4)
 
