@@ -6,7 +6,7 @@ record per song file) and an app activity log (JSON lines and CSV files).
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 S, I, L, D, T = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()

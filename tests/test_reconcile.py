@@ -31,7 +31,8 @@ def test_field_profile_tells_kinds_apart(spark):
     # lines made up for the test
     lines = ['{"a": 5}', '{"a": 5.0}', '{"a": 5e0}', '{"a": "5", "A": true}', '{"a": null, "x": [1]}', '{"b": {}}',
              '{"a": 1, "a": 2}', '{"a": 1} {"a": 2}', "cut"]
-    rows = spark.createDataFrame([(f"f{k}", k, t) for k, t in enumerate(lines)], "source_file string, line_no int, line string")
+    rows = spark.createDataFrame([(f"f{k}", k, t) for k, t in enumerate(lines)],
+                                 "source_file string, line_no int, line string")
     paths = spark.createDataFrame([(1, "$['a']", "a")], "position int, json_path string, staging_column string")
     got = {tuple(r) for r in reconcile.log_field_profile(rows, paths).collect()}
     assert got == {("a", "whole", True, 1, "f0"), ("a", "decimal", True, 2, "f1"), ("a", "text", True, 1, "f3"),
