@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import new_run_dir
 
+# Spark 4.1 and later delete a query's shuffle files at its end; earlier ones ignore it
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
@@ -20,7 +23,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_run_dir(spark, purpose)
-    rows.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")  # the written rows replace the shuffles behind them
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
