@@ -117,8 +117,8 @@ def jdbc_table_io(spark: SparkSession, rows: DataFrame, url: str, table: str,
     cols = ", ".join(f'"{c}"' for c in rows.columns)
     query, parts = f"SELECT {cols} FROM {table}", None
     if split_by:
-        ends = jdbc_query(spark, url, f'SELECT min("{split_by}"), max("{split_by}") FROM {table}',
-                          properties).first()
+        span = f'SELECT min("{split_by}") AS "low", max("{split_by}") AS "high" FROM {table}'
+        ends = jdbc_query(spark, url, span, properties).first()
         if ends[0] is not None and ends[0] < ends[1]:
             parts = (split_by, ends[0], ends[1], int(spark.conf.get("spark.sql.shuffle.partitions")))
     return jdbc_query(spark, url, query, properties, parts)
