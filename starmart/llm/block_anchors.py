@@ -44,13 +44,21 @@ def _word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _block_hashes(words: np.ndarray) -> np.ndarray:
+    """48 bits of hash for the block from each word: enough to find candidates.
+
+    The other bits are zero and vanish when the many probes are compressed.
+    """
+    return _rolling(words, BLOCK) & -65536
+
+
 def _blocks(step: int):
     """The blocks that start at every ``step``-th word, once per document."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), 500):
                 part = rows.iloc[at:at + 500]
-                found = [np.unique(_rolling(_word_hashes(t), BLOCK)[::step]) for t in part["text"]]
+                found = [np.unique(_block_hashes(_word_hashes(t))[::step]) for t in part["text"]]
                 yield pd.DataFrame({"block": np.concatenate(found),
                                     "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(x) for x in found])})
     return run
@@ -63,7 +71,7 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for doc_id, text, hits in zip(rows["doc_id"], rows["text"], rows["hits"]):
             words = _word_hashes(text)
-            near = np.convolve(np.isin(_rolling(words, BLOCK), hits), np.ones(reach, int))[reach - 1:]
+            near = np.convolve(np.isin(_block_hashes(words), hits), np.ones(reach, int))[reach - 1:]
             starts = np.flatnonzero(near[:max(0, len(words) - WINDOW + 1)])
             more = _rolling(words * np.uint64(0xC2B2AE3D27D4EB4F) ^ (words >> np.uint64(31)), WINDOW)[starts]
             out.append((_rolling(words, WINDOW)[starts], (more >> 32).astype(np.int32),
