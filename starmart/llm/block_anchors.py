@@ -132,8 +132,9 @@ def remove_known_passages(docs: DataFrame) -> DataFrame:
     """
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     copies = stored(later_copies(known), "later-copies")
-    windows = repeated_windows(known, copies).unionByName(copies.withColumn("start", F.lit(None).cast("int")))
-    found = windows.groupBy(F.col("doc_id").alias("of_doc")).agg(
+    windows = stored(repeated_windows(known, copies), "known-windows")
+    whole = copies.withColumn("start", F.lit(None).cast("int"))
+    found = windows.unionByName(whole).groupBy(F.col("doc_id").alias("of_doc")).agg(
         F.collect_set("start").alias("starts"), F.bool_or(F.col("start").isNull()).alias("copied"))
     joined = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("of_doc"), "left")
     cut = F.pandas_udf(_cut, CUT)("text", "starts", F.coalesce("copied", F.lit(False)))
