@@ -58,11 +58,11 @@ def test_quality_counts_and_verdicts(spark):
 
 
 def _reference_model(texts, order):
-    """Modified Kneser-Ney over dictionaries; gives P(last class | classes before it)."""
+    """Modified Kneser-Ney over dictionaries, from (half, text); gives P(last word | words before it)."""
     grams = Counter()
-    for text in texts:
-        classes = [kneser_ney._CLASS_OF[b] for b in b"\n" * (order - 1) + text.encode()]
-        grams.update(tuple(classes[k:k + order]) for k in range(len(classes) - order + 1))
+    for half, text in texts:
+        words = _in_ends(half, text, order)
+        grams.update(tuple(words[k:k + order]) for k in range(len(words) - order + 1))
     levels = [grams]
     while len(next(iter(levels[0]))) > 1:
         levels.insert(0, Counter(g[1:] for g in levels[0]))
@@ -73,37 +73,76 @@ def _reference_model(texts, order):
         d = [k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] and n[k] else 0.5 for k in (1, 2, 3)]
         return [min(max(x, 0.1), top) for x, top in zip(d, (0.9, 1.9, 2.9))]
 
+    def context(gram):
+        return gram[:-1] or gram[0][0]
+
     cuts, totals, held = [discounts(x) for x in levels], [], []
     for level, d in zip(levels, cuts):
         total, back = defaultdict(int), defaultdict(float)
         for g, c in level.items():
-            total[g[:-1]] += c
-            back[g[:-1]] += d[min(c, 3) - 1]
+            total[context(g)] += c
+            back[context(g)] += d[min(c, 3) - 1]
         totals.append(total)
         held.append(back)
+    known = Counter(half for ((half, _),) in levels[0])
 
     def p(gram):
-        k = len(gram) - 1
-        lower = p(gram[1:]) if k else 1 / kneser_ney.CLASSES
-        if gram[:-1] not in totals[k]:
+        k, before = len(gram) - 1, context(gram)
+        lower = p(gram[1:]) if k else 1 / (known[gram[0][0]] + 1)
+        if before not in totals[k]:
             return lower
         c = levels[k][gram]
         own = c - cuts[k][min(c, 3) - 1] if c else 0
-        return (own + held[k][gram[:-1]] * lower) / totals[k][gram[:-1]]
-    return p
+        return (own + held[k][before] * lower) / totals[k][before]
+    return p, [word for (word,) in levels[0]]
+
+
+def _in_ends(half, text, order):
+    words = text.split()
+    return [(half, w) for w in ["\n"] * (order - 1) + words + ["\n"]] if words else []
 
 
-def test_model_equals_a_reference_and_sums_to_one(spark):
-    order, texts = 3, [prose(k, 60, "abcde") for k in range(5)] + [""]
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_model_equals_a_reference_and_sums_to_one(spark, order):
+    texts = [prose(k, 60, "ab") for k in range(8)] + ["", " \n", "never seen 再见"]
     docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
-    log_p = kneser_ney.log_probabilities(kneser_ney.count_ngrams(docs, order), order)
-    sums = np.exp(log_p.astype(float)).reshape(-1, kneser_ney.CLASSES).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-4)
-    p, size = _reference_model([*texts, ""], order), kneser_ney.CLASSES
-    seen = kneser_ney.codes(texts[0], order)[:50].tolist()
-    for code in seen + np.random.default_rng(2).integers(0, size ** order, 300).tolist():
-        gram = (code // size ** 2, code // size % size, code % size)
-        assert math.isclose(math.exp(log_p[code]), p(gram), rel_tol=1e-4)
+    keys = {r["text"]: r["key"] for r in docs.select("text", kneser_ney.text_key()).collect()}
+    trusted = docs.where("text not like 'never%'")
+    p, known = _reference_model([(keys[t] & 1, t) for t in texts[:-1]], order)
+    for before in ([], ["aa"], ["\n", "ab"], ["ab", "ba", "bb"]):
+        for half in (0, 1):
+            own = [(half, w) for w in before][-(order - 1):] if order > 1 else []
+            words = [w for w in known if w[0] == half] + [(half, "an unknown word")]
+            assert math.isclose(sum(p((*own, w)) for w in words), 1, rel_tol=1e-9)
+
+    values, unknown = kneser_ney.ngram_values(kneser_ney.count_ngrams(trusted, order), order)
+    of = dict(values.collect())
+    got = defaultdict(float)
+    for key, gram, n in kneser_ney.text_ngrams(docs, order).collect():
+        got[key] += n * of.get(gram, 0)
+    assert set(got) == {keys[t] for t in texts if t.split()}
+    for text in texts[:-1]:
+        half = 1 - (keys[text] & 1)
+        words = _in_ends(half, text, order)
+        logs = [math.log(p(tuple(words[k:k + order]))) for k in range(len(words) - order + 1)]
+        assert math.isclose(got.get(keys[text], 0) + len(logs) * unknown[half], sum(logs), rel_tol=1e-9)
+
+
+def test_a_word_said_over_and_over_is_not_kept(spark):
+    words = prose("vocabulary", 60).split()
+    clean = {k: " ".join(np.random.default_rng(k).choice(words, 80)) for k in range(60)}
+    # made up for the test: common words without any sense
+    again = {100: f"{words[0]} " * 60, 101: f"{words[1].title()} " * 200, 102: f"{words[2]} " * 40 + f"{words[3]} " * 40}
+    docs = documents(spark, clean | again).withColumn("lang", F.lit("en"))
+    got = perplexity.judge(docs, docs.where("doc_id < 40")).where("kept").collect()
+    assert {r["doc_id"] for r in got} == set(clean)
+
+
+def test_repeated_rows_and_rows_without_id_have_their_own_perplexity(spark):
+    texts = {k: prose(k % 20, 80, "ab") for k in range(40)}
+    docs = documents(spark, texts, [(None, texts[0]), (3, texts[3])])
+    rows = perplexity.score(docs, docs).collect()
+    assert len(rows) == 42 and len({round(r["log_perplexity"], 9) for r in rows}) == 20
 
 
 def test_perplexity_keeps_what_resembles_trusted_text(spark):
