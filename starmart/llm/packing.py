@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.llm.corpus import read_documents, stored
 
@@ -25,11 +26,6 @@ BATCH_TOKENS = 65536
 _TASK_BITS = 40  # a batch id is its task's number above this many bits of a counter
 
 
-def byte_tokens() -> Column:
-    """Tokens of a text in a byte-level vocabulary: its UTF-8 bytes and an end token."""
-    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-
-
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length ranges with the least total padding.
 
@@ -86,19 +82,27 @@ def pack(docs: DataFrame, tokens: Column | None = None, max_tokens: int = MAX_TO
          buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Place every token of every document in a batch.
 
-    ``tokens`` counts a document's tokens (by default ``byte_tokens()``, so a null or
-    empty text is one end token).  Returns one row per sequence: ``doc_id``,
-    ``start`` (its first token in the document), ``n_tokens``, ``bucket_tokens``
-    (the padded length) and ``batch_id``.  A batch holds sequences of one bucket,
-    at most ``batch_tokens`` padded tokens (or one longer sequence).  At most one
-    batch per task and bucket is left part full.  Repeated rows are each placed.
+    ``tokens`` is an array of each document's token ids.  By default the tokens are
+    the UTF-8 bytes of the text and an end token, so a null or empty text is one end
+    token.  Returns one row per sequence: ``doc_id``, ``start`` (its first token in the
+    document), ``n_tokens``, ``content`` (its token ids, or its bytes without the end
+    token), ``bucket_tokens`` (the padded length) and ``batch_id``.  A batch holds
+    sequences of one bucket, at most ``batch_tokens`` padded tokens (or one longer
+    sequence).  At most one batch per task and bucket is left part full.  Repeated
+    rows are each placed.
     """
     spark = docs.sparkSession
-    counted = docs.select("doc_id", (byte_tokens() if tokens is None else tokens).cast("long").alias("all"))
-    pieces = stored(counted.where("all > 0").select("doc_id", "all", F.explode(
+    if tokens is None:
+        whole, count = F.coalesce("text", F.lit("")).cast("binary"), F.octet_length("whole") + 1
+        content = F.expr("substring(whole, int(start + 1), n_tokens)")
+    else:
+        whole, count = tokens, F.coalesce(F.array_size("whole"), F.lit(0))
+        content = F.expr("slice(whole, int(start + 1), n_tokens)")
+    counted = docs.select("doc_id", whole.alias("whole")).withColumn("all", count.cast("long"))
+    pieces = stored(counted.where("all > 0").select("*", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("all") - 1, F.lit(max_tokens).cast("long"))).alias("start"))
-        .select("doc_id", "start", F.least(F.col("all") - F.col("start"), F.lit(max_tokens))
-                .cast("int").alias("n_tokens")), "pieces")
+        .withColumn("n_tokens", F.least(F.col("all") - F.col("start"), F.lit(max_tokens)).cast("int"))
+        .select("doc_id", "start", "n_tokens", content.alias("content")), "pieces")
     seen = pieces.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()  # max_tokens rows at most
     bounds = best_boundaries(seen["n_tokens"].to_numpy(), seen["count"].to_numpy(), buckets)
     bucket = F.coalesce(*[F.when(F.col("n_tokens") <= b, F.lit(b)) for b in bounds], F.lit(max_tokens))
@@ -106,7 +110,7 @@ def pack(docs: DataFrame, tokens: Column | None = None, max_tokens: int = MAX_TO
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = pieces.withColumn("bucket_tokens", bucket).repartitionByRange(parts, *order)
     return dealt.sortWithinPartitions(*order).mapInPandas(
-        _batched(batch_tokens), "doc_id long, start long, n_tokens int, bucket_tokens int, batch_id long")
+        _batched(batch_tokens), StructType([*dealt.schema, StructField("batch_id", LongType())]))
 
 
 def pack_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,10 +174,11 @@ def test_every_token_is_packed_once_within_the_budget(spark):
     rows = packing.pack(documents(spark, texts), max_tokens=500, buckets=4, batch_tokens=2000).collect()
     covered = defaultdict(list)
     for r in rows:
-        covered[r["doc_id"]].append((r["start"], r["n_tokens"]))
+        covered[r["doc_id"]].append((r["start"], r["n_tokens"], bytes(r["content"])))
     for k, t in texts.items():
         at = 0
-        for start, n in sorted(covered[k]):
+        assert b"".join(content for *_, content in sorted(covered[k])) == (t or "").encode()
+        for start, n, _ in sorted(covered[k]):
             assert start == at and n <= 500
             at += n
         assert at == len((t or "").encode()) + 1
@@ -188,3 +189,10 @@ def test_every_token_is_packed_once_within_the_budget(spark):
         assert len({r["bucket_tokens"] for r in own}) == 1
         assert len(own) * own[0]["bucket_tokens"] <= 2000 and all(r["n_tokens"] <= r["bucket_tokens"] for r in own)
     assert packing.pack(documents(spark, {})).count() == 0
+
+
+def test_token_ids_are_packed_as_given(spark):
+    docs = documents(spark, {1: "a b c d e", 2: "f", 3: None})
+    rows = packing.pack(docs, F.transform(F.split("text", " "), F.ascii), max_tokens=2).orderBy("doc_id", "start")
+    assert [(r["doc_id"], r["start"], r["content"]) for r in rows.collect()] == [
+        (1, 0, [97, 98]), (1, 2, [99, 100]), (1, 4, [101]), (2, 0, [102])]

@@ -9,10 +9,13 @@ def test_pipeline_packs_what_the_stages_keep(spark):
     folder = new_run_dir(spark, "t-corpus")
     clean = {k: prose(f"clean {k}", 200) for k in range(1, 30)}
     documents(spark, clean | odd_texts()).write.parquet(f"{folder}/documents.parquet")
-    packed = {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()}
+    rows = corpus_pipeline.run(spark, folder).orderBy("doc_id", "start").collect()
+    packed = {r["doc_id"] for r in rows}
     assert set(clean) <= packed
     assert not packed & {100, 101, 102}  # no letters
     assert not packed & {106, 107}  # exact copies of 108
+    # 110 lost the passage it shares with 111
+    assert b"".join(r["content"] for r in rows if r["doc_id"] == 110).decode() == f"{prose(1, 50)}  {prose(2, 40)}"
 
 
 def test_pipeline_on_an_empty_table(spark):
