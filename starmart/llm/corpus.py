@@ -1,14 +1,17 @@
-"""Reading documents, keeping intermediate tables, and dropping documents by id."""
+"""Reading documents, keeping intermediate tables, and choosing documents row by row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.session import new_run_dir
 
 # Spark 4.1 and later delete a query's shuffle files at its end; earlier ones ignore it
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+ROW_KEY = "row_key"
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
@@ -32,11 +35,36 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose ``doc_id`` is in ``dropped``.
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a ``row_key`` that no two rows share; as they are when they have one.
+
+    A ``doc_id`` may be null or come twice, so rows are told apart by this key.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Keyed rows with the row key in place of ``doc_id``, for operators that go by ``doc_id``."""
+    return rows.withColumn("doc_id", F.col(ROW_KEY))
+
+
+def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keyed rows whose key is in ``keys``.
+
+    The short list of keys is the hashed side of the join, so whole texts are never sorted.
+    """
+    return rows.join(keys.select(ROW_KEY).hint("shuffle_hash"), ROW_KEY, "left_semi").select(*rows.columns)
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, newest: bool) -> DataFrame:
+    """One keyed row of each group: that of the largest or smallest ``doc_id``, without one only if none has any.
 
-    Rows without a ``doc_id`` stay.  The short list of ids is the hashed side
-    of the join, so whole texts are never sorted.
+    ``groups`` has the row key as ``doc_id``, and ``of_group``.
     """
-    ids = dropped.select("doc_id").hint("shuffle_hash")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    members = groups.select(F.col("doc_id").alias(ROW_KEY), "of_group").join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    sign = 1 if newest else -1
+    rank = F.struct((F.col("doc_id") * sign).alias("id"), (F.col(ROW_KEY) * sign).alias("key"))  # null is smallest
+    return only(rows, members.groupBy("of_group").agg(F.max(rank).alias("best")).select(
+        (F.col("best.key") * sign).alias(ROW_KEY)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import fuse_filter
-from starmart.llm.corpus import read_documents, stored, without
+from starmart.llm.corpus import by_row, keyed, one_of_each, read_documents, stored
 
 DIGESTS_PER_FILTER = 4096  # digests in one bucket, on average
 
@@ -104,4 +104,6 @@ def exact_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that stay of each group of equal texts, with all their columns."""
-    return without(docs, exact_dedup(*_by_age(docs)).where("not kept"))
+    rows = keyed(docs)
+    groups = exact_dedup(*_by_age(by_row(rows))).withColumnRenamed("keep_id", "of_group")
+    return one_of_each(rows, groups, newest=True).select(*docs.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_conv
-from starmart.llm.corpus import read_documents, without
+from starmart.llm.corpus import ROW_KEY, by_row, keyed, only, read_documents
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 500  # labelled documents to learn from, about, for each language
@@ -93,5 +93,6 @@ def identify_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised with a score of at least ``MIN_SCORE``."""
-    found = identify_languages(docs)
-    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_SCORE)))
+    rows = keyed(docs)
+    found = predict(by_row(rows), *learn(rows)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
+    return only(rows, found.withColumnRenamed("doc_id", ROW_KEY)).select(*docs.columns)

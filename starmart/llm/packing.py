@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starmart.llm.corpus import read_documents, stored
+from starmart.llm.corpus import ROW_KEY, read_documents, stored
 
 MAX_TOKENS = 4096
 BUCKETS = 12
@@ -89,24 +89,25 @@ def pack(docs: DataFrame, tokens: Column | None = None, max_tokens: int = MAX_TO
     token), ``bucket_tokens`` (the padded length) and ``batch_id``.  A batch holds
     sequences of one bucket, at most ``batch_tokens`` padded tokens (or one longer
     sequence).  At most one batch per task and bucket is left part full.  Repeated
-    rows are each placed.
+    rows are each placed; a ``row_key`` that tells them apart is kept.
     """
     spark = docs.sparkSession
+    ids = ["doc_id", *[c for c in docs.columns if c == ROW_KEY]]
     if tokens is None:
         whole, count = F.coalesce("text", F.lit("")).cast("binary"), F.octet_length("whole") + 1
         content = F.expr("substring(whole, int(start + 1), n_tokens)")
     else:
         whole, count = tokens, F.coalesce(F.array_size("whole"), F.lit(0))
         content = F.expr("slice(whole, int(start + 1), n_tokens)")
-    counted = docs.select("doc_id", whole.alias("whole")).withColumn("all", count.cast("long"))
+    counted = docs.select(*ids, whole.alias("whole")).withColumn("all", count.cast("long"))
     pieces = stored(counted.where("all > 0").select("*", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("all") - 1, F.lit(max_tokens).cast("long"))).alias("start"))
         .withColumn("n_tokens", F.least(F.col("all") - F.col("start"), F.lit(max_tokens)).cast("int"))
-        .select("doc_id", "start", "n_tokens", content.alias("content")), "pieces")
+        .select(*ids, "start", "n_tokens", content.alias("content")), "pieces")
     seen = pieces.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()  # max_tokens rows at most
     bounds = best_boundaries(seen["n_tokens"].to_numpy(), seen["count"].to_numpy(), buckets)
     bucket = F.coalesce(*[F.when(F.col("n_tokens") <= b, F.lit(b)) for b in bounds], F.lit(max_tokens))
-    order = ["bucket_tokens", F.xxhash64("doc_id", "start"), "doc_id", "start"]
+    order = ["bucket_tokens", F.xxhash64(*ids, "start"), *ids, "start"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = pieces.withColumn("bucket_tokens", bucket).repartitionByRange(parts, *order)
     return dealt.sortWithinPartitions(*order).mapInPandas(

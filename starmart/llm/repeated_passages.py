@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import read_documents, stored
+from starmart.llm.corpus import ROW_KEY, keyed, read_documents, stored
 from starmart.llm.repeat_tree import repeat_groups
 
 LEAST_BYTES = 400
@@ -219,6 +219,8 @@ def remove_repeats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without their repeated passages; one with nothing left goes."""
-    left = remove_repeats(docs).where("length(cut.text) > 0")
-    new = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long")}
+    rows = keyed(docs).withColumnsRenamed({"doc_id": "given_id", ROW_KEY: "doc_id"})
+    left = remove_repeats(rows).where("length(cut.text) > 0")
+    new = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long"),
+           "doc_id": F.col("doc.given_id"), ROW_KEY: F.col("doc.doc_id")}
     return left.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components, spanning_stars
-from starmart.llm.corpus import read_documents, stored, without
+from starmart.llm.corpus import by_row, keyed, one_of_each, read_documents, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -178,4 +178,6 @@ def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document (the smallest ``doc_id``) of each near-duplicate group, with all columns."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    rows = keyed(docs)
+    groups = near_duplicates(by_row(rows)).withColumnRenamed("component_id", "of_group")
+    return one_of_each(rows, groups, newest=False).select(*docs.columns)

@@ -18,6 +18,20 @@ def test_pipeline_packs_what_the_stages_keep(spark):
     assert b"".join(r["content"] for r in rows if r["doc_id"] == 110).decode() == f"{prose(1, 50)}  {prose(2, 40)}"
 
 
+def test_repeated_rows_and_rows_without_id_pass_all_stages_once(spark):
+    folder = new_run_dir(spark, "t-corpus")
+    texts = {k: prose(f"clean {k}", 200) for k in range(1, 10)}
+    lone = prose("without an id", 200)
+    near = prose("near", 400)
+    extra = [(3, texts[3]), (None, texts[4]), (None, lone), (None, lone), (None, "12 34"), (20, near), (None, near + " ")]
+    documents(spark, texts, extra).write.parquet(f"{folder}/documents.parquet")
+    whole = {}
+    for r in corpus_pipeline.run(spark, folder).orderBy("row_key", "start").collect():
+        key = r["doc_id"], r["row_key"]
+        whole[key] = whole.get(key, b"") + r["content"]
+    assert sorted((k or 0, t.decode()) for (k, _), t in whole.items()) == sorted([*texts.items(), (0, lone), (20, near)])
+
+
 def test_pipeline_on_an_empty_table(spark):
     folder = new_run_dir(spark, "t-corpus")
     documents(spark, {}).write.parquet(f"{folder}/documents.parquet")
