@@ -27,6 +27,7 @@ from starmart.operators.relational import count_rows
 from starmart.plans import hourly, lake, serving, upsert, warehouse
 from starmart.plans.lake import LakeWriter
 from starmart.sinks.layout import sorted_ranges
+from starmart.sinks.storage import made_here
 from starmart.sinks.tables import TableStore
 from starmart.session import new_run_dir, use_utc
 from starmart.sources.json_files import scan_json_files, stage_json_auto
@@ -89,6 +90,11 @@ def run_upsert(spark: SparkSession, records: DataFrame, events: DataFrame, store
 SERVING_OUTPUTS = ["play_extract"] + [t.name for t in serving.SERVING_TABLES]
 
 
+def new_extract_version(folder: str) -> str:
+    """A folder for the next version of the play extract; they sort by age."""
+    return made_here(f"{folder.rstrip('/')}/v-{time.time_ns() // 1_000_000:013d}")
+
+
 def run_serving(spark: SparkSession, csv_rows: DataFrame, store: TableStore,
                 extract_path: str) -> DataFrame:
     """Write the play extract as quoted CSV (a new version folder under
@@ -101,7 +107,7 @@ def run_serving(spark: SparkSession, csv_rows: DataFrame, store: TableStore,
     # kept while the job runs: all tables and their quarantines come from one read of the log
     extract = serving.play_extract(csv_rows).persist()
     # each run writes its extract as a new version folder; earlier ones are kept
-    version = f"{extract_path.rstrip('/')}/v-{time.time_ns() // 1_000_000:013d}"
+    version = new_extract_version(extract_path)
     serving.write_extract(extract, version)
     written = serving.read_extract(spark, version)
     for table in serving.SERVING_TABLES:

@@ -17,6 +17,7 @@ from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators.joins import join_title
 from starmart.operators.keys import key_unique
 from starmart.operators.relational import filter_not_null, filter_plays
+from starmart.plans.upsert import split_by_file_date
 from starmart.plans.warehouse import second_rows, warehouse_artists
 from starmart.session import new_run_dir, use_utc
 from starmart.sinks.datasets import DatasetRoot
@@ -68,8 +69,7 @@ def lake_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
 class LakeWriter:
     """Writes and reads back the lake datasets under one output root.
 
-    Each dataset is replaced by writing a new version (see ``DatasetRoot``): a
-    rerun replaces what readers see and never deletes earlier output.
+    A rerun replaces each dataset in place (see ``DatasetRoot``).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -96,6 +96,21 @@ class LakeWriter:
         self.datasets.write("songplays", lake_songplays(events, songs_dataset), TIME_PARTITIONS)
         return self.datasets.read("songplays", schemas.LAKE_SONGPLAYS)
 
+    def rebuild_month(self, events: DataFrame, songs: DataFrame, year: int, month: int) -> DataFrame:
+        """Replace one month of songplays by what ``events`` and ``songs`` give for it now.
+
+        Other months keep their files.  New ids start above every stored one, so
+        ids stay distinct.  Only events of that month are read from the log, by
+        their time, whatever file they came in.
+        """
+        first = F.unix_millis(F.make_timestamp(*map(F.lit, (year, month, 1, 0, 0, 0))))
+        end = F.unix_millis(F.make_timestamp(*map(F.lit, (year + month // 12, month % 12 + 1, 1, 0, 0, 0))))
+        stored = self.datasets.read("songplays", schemas.LAKE_SONGPLAYS).agg(F.max("songplay_id")).first()[0]
+        rows = lake_songplays(events.where((F.col("ts") >= first) & (F.col("ts") < end)), songs)
+        above = rows.withColumn("songplay_id", F.col("songplay_id") + F.lit((-1 if stored is None else stored) + 1))
+        self.datasets.replace_partition("songplays", {"year": year, "month": month}, above)
+        return self.datasets.read("songplays", schemas.LAKE_SONGPLAYS)
+
 
 def _writer(spark: SparkSession) -> LakeWriter:
     use_utc(spark)
@@ -127,6 +142,14 @@ def lake_songplays_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.songplays(listen_events(spark, tables_dir), songs)
 
 
+def rebuild_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songplays of the files up to the end of February, that month rebuilt once all files are there."""
+    w = _writer(spark)
+    songs, events = lake_songs(song_records(spark, tables_dir)), listen_events(spark, tables_dir)
+    w.songplays(split_by_file_date(events, "2026-02-28")[0], songs)
+    return w.rebuild_month(events, songs, 2026, 2)
+
+
 def join_title_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     plays = filter_plays(listen_events(spark, tables_dir)).select(
         "source_file", "ts", F.col("sessionId").alias("session_id"),

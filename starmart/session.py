@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from starmart.sinks.storage import made_here
+
 # Settings a job relies on.  Adaptive execution re-plans joins at run time: a
 # join side whose measured shuffle output is below the adaptive broadcast
 # threshold becomes a broadcast, every other side stays a sort-merge join, and
@@ -72,4 +74,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared folder, unique to this run."""
-    return f"{shared_dir(spark)}/starmart-{purpose}-{uuid.uuid4().hex[:12]}"
+    return made_here(f"{shared_dir(spark)}/starmart-{purpose}-{uuid.uuid4().hex[:12]}")

@@ -80,7 +80,7 @@ def laid_out_for_folders(rows: DataFrame, columns: Sequence[str], spread: Sequen
 def write_parquet_overwrite(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as an unpartitioned Parquet dataset at ``path``, replacing what an
     earlier write of the same run put there.  Replacing across runs goes through
-    ``starmart.sinks.datasets.DatasetRoot``, which keeps earlier versions."""
+    ``starmart.sinks.datasets.DatasetRoot``, which moves earlier output aside."""
     rows.write.mode("overwrite").parquet(path)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from starmart.functions.casts import cast_on_insert
 from starmart.operators.keys import key_serial_counted
 from starmart.schemas import I, L, S, struct
+from starmart.sinks import storage
 
 LOAD_MODES = ("insert", "delete")
 SEQUENCES = struct(("table_name", S), ("last_id", L), ("committed_ms", L))
@@ -131,7 +132,17 @@ class TableStore:
         return self.read(table).schema
 
     def _new_version(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
+        return storage.made_here(f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}")
+
+    def remove_earlier_versions(self, table: str) -> list[str]:
+        """Remove the versions of ``table`` before the current one; returns the folders left.
+
+        Only folders made by this run are removed (see ``starmart.sinks.storage``).
+        """
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        current = described.where("col_name = 'Location'").first()["data_type"].rsplit("/", 1)[-1]
+        earlier = [f for f in storage.subfolders(self.spark, f"{self.root}/{table}") if f.rsplit("/", 1)[-1] != current]
+        return [f for f in earlier if not storage.remove(self.spark, f)]
 
     def _point(self, table: str, path: str, schema: StructType) -> None:
         # Dropping an external table keeps its files; the new version is complete.

@@ -2,13 +2,13 @@
 
 import glob
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import DataQualityError
 from starmart.plans import jobs, serving, table_ops, upsert
 from starmart.session import new_run_dir
-from starmart.sinks.datasets import DatasetRoot
 from starmart.sinks.tables import TableStore
 from starmart.sources.tables import event_csv_rows, listen_events, song_records
 from tests.helpers import spark_rows
@@ -91,11 +91,11 @@ def test_lake_rerun_replaces(spark, sf_small):
     first = _counts(jobs.run_lake(spark, records, events, root))
     second = _counts(jobs.run_lake(spark, records, events, root))
     assert first == second
-    # the rerun wrote new versions; the earlier ones are kept, not deleted
-    local = root.replace("file:", "")
-    assert len(glob.glob(f"{local}/songs/v-*")) == 2
-    current = DatasetRoot(spark, root).current("songs").replace("file:", "")
-    folders = glob.glob(f"{current}/year=*/artist_id=*")
+    # any reader opens the datasets at their own path and finds one copy
+    for name, rows in first.items():
+        assert spark.read.parquet(f"{root}/{name}").count() == rows
+        assert pyarrow.dataset.dataset(f"{root}/{name}".replace("file:", ""), partitioning="hive").count_rows() == rows
+    folders = glob.glob(f"{root.replace('file:', '')}/songs/year=*/artist_id=*")
     assert folders and all(f.split("year=")[1].split("/")[0].isdigit() for f in folders)
 
 
