@@ -3,6 +3,7 @@
 * weekly_retention: of the listeners who first played in a week, how many play
   again in each later week.
 * users_history: the subscription level of every listener over time.
+* level_at_play: the level logged with each play of another log, and the one its listener had.
 * songs_played_together: for each song, the songs most often heard in the same
   sessions.
 """
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.casts import text_to_integer
 from starmart.functions.time import epoch_ms_to_timestamp
+from starmart.operators.as_of import join_as_of
 from starmart.operators.relational import filter_plays
 from starmart.plans.upsert import SPLIT_DAY, split_by_file_date
 from starmart.session import new_run_dir, use_utc
 from starmart.sinks.tables import TableStore
-from starmart.sources.tables import listen_events
+from starmart.sources.json_files import read_paths, stage_json_paths
+from starmart.sources.tables import event_json_paths, listen_events, log_lines
 
 LEVELS = schemas.struct(("user_id", schemas.I), ("ts", schemas.L), ("level", schemas.S))
 
@@ -83,6 +86,19 @@ def merge_levels(store: TableStore, events: DataFrame) -> DataFrame:
     return users_history(store.read("levels_played"))
 
 
+def level_at_play(plays: DataFrame, history: DataFrame) -> DataFrame:
+    """Plays of staged events with the level logged and the one that ``users_history`` knows for that time.
+
+    A listener's plays are compared day by day, so that the busiest one is spread over tasks.
+    """
+    changes = history.select(F.col("user_id").alias("userid"), F.unix_millis("valid_from").alias("ts"),
+                             F.col("level").alias("known_level"))
+    named = filter_plays(plays).where("ts is not null and userid is not null")
+    return join_as_of(named, changes, "userid", "ts", "known_level", span=86_400_000).select(
+        "source_file", "line_no", F.col("userid").alias("user_id"), epoch_ms_to_timestamp("ts").alias("played_at"),
+        F.col("level").alias("logged_level"), "known_level")
+
+
 def songs_played_together(events: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` songs sharing most sessions with each song; ties by artist, then song.
 
@@ -119,6 +135,14 @@ def users_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_levels(store, early)
 
 
+def level_at_play_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays of the raw JSON log against the history that the other log gives."""
+    use_utc(spark)
+    staged = stage_json_paths(log_lines(spark, tables_dir), read_paths(event_json_paths(spark, tables_dir)),
+                              schemas.STAGING_EVENTS, keep=("source_file", "line_no"))[0]
+    return level_at_play(staged, users_history(levels_played(listen_events(spark, tables_dir))))
+
+
 def songs_played_together_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return songs_played_together(listen_events(spark, tables_dir))
 

@@ -37,8 +37,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rstrip('/')}/{name}" for name in sorted(names)]
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` that hold rows; none where it doesn't exist."""
+    files, place = _at(spark, path)
+    if not files.exists(place):
+        return []
+    names = [f.getPath().getName() for f in files.listStatus(place) if f.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder; ``target`` must not exist."""
+    """Rename a file or folder; ``target`` must not exist."""
     files, place = _at(spark, target)
     if files.exists(place):
         raise FileExistsError(target)

@@ -134,13 +134,17 @@ class TableStore:
     def _new_version(self, table: str) -> str:
         return storage.made_here(f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}")
 
+    def folder(self, table: str) -> str:
+        """Where the rows of ``table`` lie now."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
     def remove_earlier_versions(self, table: str) -> list[str]:
         """Remove the versions of ``table`` before the current one; returns the folders left.
 
         Only folders made by this run are removed (see ``starmart.sinks.storage``).
         """
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
-        current = described.where("col_name = 'Location'").first()["data_type"].rsplit("/", 1)[-1]
+        current = self.folder(table).rsplit("/", 1)[-1]
         earlier = [f for f in storage.subfolders(self.spark, f"{self.root}/{table}") if f.rsplit("/", 1)[-1] != current]
         return [f for f in earlier if not storage.remove(self.spark, f)]
 

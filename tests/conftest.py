@@ -29,6 +29,11 @@ def sf_medium() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf_large() -> str:
+    return f"{data_root()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"
