@@ -1,17 +1,17 @@
 """From raw documents to training batches: the corpus steps in order.
 
 Every stage takes the documents its predecessor kept and returns the columns of
-``documents``; the last one returns packed sequences.  Rows are told apart by a
-key given at the start, since a ``doc_id`` may be null or come twice.  Between stages the rows
+``documents``; the last one returns packed sequences.  Between stages the rows
 are written to the cluster's shared folder, so a lost executor or a stopped run
-costs one stage at most.
+costs one stage at most.  Stages tell rows apart by their place in these files,
+since a ``doc_id`` may be null or come twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm.corpus import keyed, read_documents, stored
+from starmart.llm.corpus import read_documents, stored
 from starmart.llm.exact_dedup import drop_exact_copies
 from starmart.llm.language_id import keep_known_languages
 from starmart.llm.packing import pack_documents
@@ -29,7 +29,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``; returns the packed sequences."""
-    docs = keyed(read_documents(spark, tables_dir))
+    docs = read_documents(spark, tables_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), f"corpus-{name.lower().replace(' ', '-')}")
     return docs

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import new_run_dir
@@ -11,6 +12,7 @@ from starmart.session import new_run_dir
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 ROW_KEY = "row_key"
+_ROW_BITS = 40  # a row key is its file's number above this many bits of the row's place in the file
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,36 +37,45 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, so that none can clash with those added beside it."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a ``row_key`` that no two rows share; as they are when they have one.
+    """``row_key``, which no two rows share, and ``doc``: the row itself, whatever its columns are called.
 
-    A ``doc_id`` may be null or come twice, so rows are told apart by this key.
+    A ``doc_id`` may be null or come twice, so rows are told apart by this key.  It
+    follows from where a row stands in its Parquet file, so reading the files again
+    gives the same keys.  Rows that don't come from such files are stored first.
     """
-    if ROW_KEY in docs.columns:
-        return docs
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+    try:
+        at = docs.metadataColumn("_metadata")
+        placed = docs.select(at["file_path"].alias("path"), at["row_index"].alias("place"), whole_row(docs).alias("doc"))
+    except AnalysisException:
+        return keyed(stored(docs, "documents"))
+    files = sorted(r[0] for r in placed.select("path").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([*enumerate(files)], "number long, path string")
+    return placed.join(numbers, "path").select(
+        (F.shiftleft("number", _ROW_BITS) + F.col("place")).alias(ROW_KEY), "doc")
 
 
 def by_row(rows: DataFrame) -> DataFrame:
-    """Keyed rows with the row key in place of ``doc_id``, for operators that go by ``doc_id``."""
-    return rows.withColumn("doc_id", F.col(ROW_KEY))
-
-
-def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The keyed rows whose key is in ``keys``.
-
-    The short list of keys is the hashed side of the join, so whole texts are never sorted.
-    """
-    return rows.join(keys.select(ROW_KEY).hint("shuffle_hash"), ROW_KEY, "left_semi").select(*rows.columns)
+    """``doc_id`` and ``text`` of keyed rows, with the row key as ``doc_id``, for operators that go by it."""
+    return rows.select(F.col(ROW_KEY).alias("doc_id"), "doc.text")
 
 
 def one_of_each(rows: DataFrame, groups: DataFrame, newest: bool) -> DataFrame:
-    """One keyed row of each group: that of the largest or smallest ``doc_id``, without one only if none has any.
+    """One document of each group: that of the largest or smallest ``doc_id``, without one only if none has any.
 
-    ``groups`` has the row key as ``doc_id``, and ``of_group``.
+    ``groups`` has the row key as ``doc_id``, and ``of_group``.  What is looked up for
+    each document is the list of those that go; only where that list is too long to
+    be held by every task are texts shuffled.
     """
-    members = groups.select(F.col("doc_id").alias(ROW_KEY), "of_group").join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    members = groups.select(F.col("doc_id").alias(ROW_KEY), "of_group").join(
+        rows.select(ROW_KEY, F.col("doc.doc_id").alias("id")), ROW_KEY)
     sign = 1 if newest else -1
-    rank = F.struct((F.col("doc_id") * sign).alias("id"), (F.col(ROW_KEY) * sign).alias("key"))  # null is smallest
-    return only(rows, members.groupBy("of_group").agg(F.max(rank).alias("best")).select(
-        (F.col("best.key") * sign).alias(ROW_KEY)))
+    rank = F.struct((F.col("id") * sign).alias("id"), (F.col(ROW_KEY) * sign).alias("key"))  # null is smallest
+    best = members.groupBy("of_group").agg(F.max(rank).alias("best"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    gone = stored(members.join(best, "of_group").where(F.col("best.key") * sign != F.col(ROW_KEY)).select(ROW_KEY), "copies")
+    return rows.join(gone, ROW_KEY, "left_anti").select("doc.*")

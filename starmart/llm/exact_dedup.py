@@ -106,4 +106,4 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """The documents that stay of each group of equal texts, with all their columns."""
     rows = keyed(docs)
     groups = exact_dedup(*_by_age(by_row(rows))).withColumnRenamed("keep_id", "of_group")
-    return one_of_each(rows, groups, newest=True).select(*docs.columns)
+    return one_of_each(rows, groups, newest=True)

@@ -9,11 +9,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_conv
-from starmart.llm.corpus import ROW_KEY, by_row, keyed, only, read_documents
+from starmart.llm.corpus import read_documents, whole_row
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 500  # labelled documents to learn from, about, for each language
@@ -58,8 +58,8 @@ def learn(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> tuple[list[
     return languages, byte_conv.train(np.array(windows), np.array(labels), len(languages))
 
 
-def predict(docs: DataFrame, languages: list[str], net: byte_conv.Network | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every document, from its whole text.
+def language_of(text: str, languages: list[str], net: byte_conv.Network | None) -> Column:
+    """``lang_pred`` and ``score`` of the whole text in column ``text``.
 
     The score is the language's probability, averaged over the text's windows
     by their length.  A text that is null or has no letter is ``und`` with score
@@ -79,12 +79,13 @@ def predict(docs: DataFrame, languages: list[str], net: byte_conv.Network | None
             lang[k], score[k] = languages[best], min(1.0, float(mean[best]))
         return pd.DataFrame({"lang_pred": lang, "score": score})
 
-    return docs.select("doc_id", of("text").alias("p")).select("doc_id", "p.lang_pred", "p.score")
+    return of(text)
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labels of ``docs`` and predict the language of all of them."""
-    return predict(docs, *learn(docs)).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return docs.select("doc_id", language_of("text", *learn(docs)).alias("p")).select(
+        "doc_id", held_out().alias("held_out"), "p.lang_pred", "p.score")
 
 
 def identify_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +94,5 @@ def identify_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised with a score of at least ``MIN_SCORE``."""
-    rows = keyed(docs)
-    found = predict(by_row(rows), *learn(rows)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
-    return only(rows, found.withColumnRenamed("doc_id", ROW_KEY)).select(*docs.columns)
+    judged = docs.select(whole_row(docs).alias("doc"), language_of("text", *learn(docs)).alias("p"))
+    return judged.where((F.col("p.lang_pred") != UNKNOWN) & (F.col("p.score") >= MIN_SCORE)).select("doc.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starmart.llm.corpus import ROW_KEY, read_documents, stored
+from starmart.llm.corpus import ROW_KEY, keyed, read_documents, stored
 
 MAX_TOKENS = 4096
 BUCKETS = 12
@@ -119,5 +119,5 @@ def pack_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The batches of what the corpus pipeline kept."""
-    return pack(docs)
+    """The batches of what the corpus pipeline kept; a ``row_key`` tells documents without a ``doc_id`` apart."""
+    return pack(keyed(docs).select(ROW_KEY, "doc.doc_id", "doc.text"))

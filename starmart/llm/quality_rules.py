@@ -2,9 +2,9 @@
 
 Counts taken from every whole text fail a fixed base rule or go on as ratios.
 Mergeable quantile sketches of these ratios, per language and source, set the
-fences beyond which a document is an outlier among its own kind; the sketches
-of small groups are merged with the rest of their language.  Only built-in SQL
-functions are used.
+fences beyond which a document is an outlier among its own kind.  The merged
+sketch of the whole language steadies them, the more the smaller the source.
+Only built-in SQL functions are used.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from starmart.llm.corpus import read_documents, stored
 WINDOW_WORDS = 8  # a repeated passage is at least this long
 MIN_WORDS = 20
 MAX_REPEATED = 30  # percent of a text's words inside repeated passages
-MIN_GROUP = 200  # documents a source needs for thresholds of its own
+STEADY = 200  # documents of a source whose quartiles weigh as much as those of its language
 REACH = 4.0  # fences lie this many interquartile ranges outside the quartiles
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -71,8 +71,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def fences(counts: DataFrame) -> DataFrame:
     """Per language and source, the lowest and highest value each ratio may take.
 
-    A source with fewer than ``MIN_GROUP`` documents of a language uses the
-    merged sketch of all sources of that language.
+    The quartiles behind them are a mean of the source's and its language's, where
+    the source weighs as much as it has documents and the language as ``STEADY``.
     """
     sketches = counts.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("docs"),
@@ -82,8 +82,9 @@ def fences(counts: DataFrame) -> DataFrame:
     both = sketches.join(merged, sketches["lang"].eqNullSafe(merged["lang"])).drop(merged["lang"])
     limits = []
     for name, (_, least) in RATIOS.items():
-        own = F.when(F.col("docs") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
+        low, high = ((F.kll_sketch_get_quantile_double(name, F.lit(q)) * F.col("docs")
+                      + F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(q)) * STEADY) / (F.col("docs") + STEADY)
+                     for q in (0.25, 0.75))
         reach = F.greatest(REACH * (high - low), F.lit(least))
         limits += [(low - reach).alias(f"low_{name}"), (high + reach).alias(f"high_{name}")]
     return both.select("lang", "source", *limits)

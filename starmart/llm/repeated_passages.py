@@ -219,8 +219,9 @@ def remove_repeats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without their repeated passages; one with nothing left goes."""
-    rows = keyed(docs).withColumnsRenamed({"doc_id": "given_id", ROW_KEY: "doc_id"})
+    others = [c for c in docs.columns if c != "text"]
+    rows = keyed(docs).select(F.col(ROW_KEY).alias("doc_id"), "doc.text", F.struct(
+        *[F.col(f"doc.`{c}`") for c in others]).alias("others"))  # a text is carried once
     left = remove_repeats(rows).where("length(cut.text) > 0")
-    new = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long"),
-           "doc_id": F.col("doc.given_id"), ROW_KEY: F.col("doc.doc_id")}
-    return left.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    new = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long")}
+    return left.select(*[new.get(c, F.col(f"doc.others.`{c}`")).alias(c) for c in docs.columns])

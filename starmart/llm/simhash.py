@@ -180,4 +180,4 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """One document (the smallest ``doc_id``) of each near-duplicate group, with all columns."""
     rows = keyed(docs)
     groups = near_duplicates(by_row(rows)).withColumnRenamed("component_id", "of_group")
-    return one_of_each(rows, groups, newest=False).select(*docs.columns)
+    return one_of_each(rows, groups, newest=False)

@@ -1,6 +1,9 @@
 """The whole corpus pipeline on a small table."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from starmart.llm.corpus import stored
 from starmart.session import new_run_dir
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -38,6 +41,23 @@ def test_pipeline_on_an_empty_table(spark):
     assert corpus_pipeline.run(spark, folder).count() == 0
 
 
+def test_columns_named_like_those_of_the_stages_decide_nothing(spark):
+    """Input columns with the names that the stages use inside, holding nulls and repeats."""
+    folder = new_run_dir(spark, "t-corpus")
+    texts = {k: prose(f"clean {k // 2}", 200) for k in range(2, 12)}
+    docs = documents(spark, texts).withColumns({
+        "row_key": F.when(F.col("doc_id") > 4, 7), "given_id": F.lit(None).cast("long"), "others": F.lit("x"),
+        "path": F.lit("x"), "place": F.lit(0), "p": F.lit("x"), "id": F.lit(1), "of_group": F.lit(1), "a.b": F.lit(2)})
+    docs.write.parquet(f"{folder}/documents.parquet")
+    kept = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stored(stage(spark, kept, folder), "t-stage")
+        assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 5, 7, 9, 11]
+    assert {r["row_key"] for r in kept.collect()} == {None, 7}
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == {3, 5, 7, 9, 11}
+
+
 def test_stages_keep_the_columns(spark):
     docs = documents(spark, odd_texts())
     for _, stage in corpus_pipeline.STAGES[:-1]:
