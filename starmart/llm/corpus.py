@@ -56,7 +56,8 @@ def keyed(docs: DataFrame) -> DataFrame:
         return keyed(stored(docs, "documents"))
     files = sorted(r[0] for r in placed.select("path").distinct().collect())
     numbers = docs.sparkSession.createDataFrame([*enumerate(files)], "number long, path string")
-    return placed.join(numbers, "path").select(
+    # one short row per file, which the driver has listed anyway; without the hint texts would be shuffled by file
+    return placed.join(F.broadcast(numbers), "path").select(
         (F.shiftleft("number", _ROW_BITS) + F.col("place")).alias(ROW_KEY), "doc")
 
 
