@@ -1,13 +1,13 @@
 """Near-duplicate groups by SimHash fingerprints and a Gray-order hierarchical index.
 
 Two fingerprints that differ in at most ``MAX_BITS`` (2) of 64 bits agree in at
-least one of three bit fields.  For each field, fingerprints are rotated so
-that the field leads, and sorted by Gray rank: neighbours in that order share
-long bit patterns.  A field value is an upper node of the index; the runs of
-fingerprints below it are leaf nodes that store, once, the mask and pattern of
-the bits all their members share.  Two leaves whose shared patterns already
-differ in too many bits are dropped as a whole; only the others are compared
-member by member.
+least one of three bit fields.  For each field, fingerprints are turned so that
+the field leads, and sorted by Gray rank over the cluster: neighbours in that
+order share long bit patterns.  Each block of the order becomes a tree.  A node
+holds the mask and pattern of the bits that all fingerprints below it share,
+without those its upper nodes already hold.  A search adds up the bits in which
+a fingerprint differs from the patterns on the way down, and leaves a whole
+group as soon as the sum is too large.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 FIELDS = ((0, 22), (22, 21), (43, 21))  # first bit and width of each field, from the top
-LEAF = 256  # most fingerprints in a leaf node
-_ROWS = 1 << 18  # shingle hashes or fingerprint pairs handled at once
+BRANCHES = 4  # nodes below each node of the index
+BLOCK = 1 << 13  # fingerprints of one field value from which they are spread over several trees
+_FIELD_SHIFT = 32  # a value's field stands above this many bits
+_ROWS = 1 << 18  # shingle hashes or steps of a search handled at once
+_U = np.uint64
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -69,57 +72,97 @@ def _gray_rank(bits):
     return bits
 
 
-def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut rows sorted by (field, value, rank) into leaf nodes.
+def gray_tree(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The index over unsigned fingerprints in Gray order: (mask, pattern) of each level's nodes, root first.
 
-    A value whose only fingerprint lies inside a batch has no partner and
-    gives no node; at a batch's ends it may go on in the next one.
+    The last level is the fingerprints themselves.  Each node has only the shared bits that its parent lacks.
     """
+    every = some = prints
+    levels = [(~(every ^ some), every)]
+    while len(every) > 1:
+        starts = np.arange(0, len(every), BRANCHES)
+        every, some = np.bitwise_and.reduceat(every, starts), np.bitwise_or.reduceat(some, starts)
+        levels.append((~(every ^ some), every))
+    levels.reverse()
+    below = [(mask & ~above[np.arange(len(mask)) // BRANCHES], pattern)
+             for (above, _), (mask, pattern) in zip(levels, levels[1:])]
+    return [levels[0], *below]
+
+
+def search(tree: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray, max_bits: int,
+           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (place in ``wanted``, place in the tree) of fingerprints that agree in the leading field and
+    differ in at most ``max_bits`` bits.  Few steps are held at once, however many pairs there are."""
+    field = _U(64 - min(width for _, width in FIELDS))
+    start = np.arange(len(wanted))
+    waiting = [(0, start, np.zeros_like(start), np.zeros_like(start))]
+    while waiting:
+        level, who, node, apart = waiting.pop()
+        if len(who) > _ROWS:
+            half = len(who) // 2
+            waiting += [(level, who[part], node[part], apart[part]) for part in (slice(half), slice(half, None))]
+            continue
+        mask, pattern = tree[level]
+        differing = (wanted[who] ^ pattern[node]) & mask[node]
+        apart = apart + np.bitwise_count(differing)
+        near = (apart <= max_bits) & (differing >> field == 0)
+        who, node, apart = who[near], node[near], apart[near]
+        if level + 1 == len(tree):
+            yield who, node
+        elif len(who):
+            below = (node[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
+            real = below < len(tree[level + 1][0])
+            waiting.append((level + 1, np.repeat(who, BRANCHES)[real], below[real], np.repeat(apart, BRANCHES)[real]))
+
+
+def _block(rows: pd.DataFrame, value: int | None) -> tuple:
+    prints = rows["turned"].to_numpy()
+    every, some = np.bitwise_and.reduce(prints), np.bitwise_or.reduce(prints)
+    return value, prints[0], ~(every ^ some), every, prints.tobytes(), rows["id"].to_numpy().tobytes()
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut rows sorted by (value, rank) into blocks, each the ground of one tree.
+
+    All fingerprints of a value are in one block, whose ``value`` is null.  Only where
+    some may be in other blocks (at both ends of the task's rows, and when there
+    are very many) they get blocks of their own, with the value to find each other by.
+    """
+    names = ["value", "low", "mask", "pattern", "prints", "ids"]
+    held, spread = None, None
     for rows in batches:
         if rows.empty:
             continue
-        field, value = rows["field"].to_numpy(), rows["value"].to_numpy()
-        prints, ids = rows["fingerprint"].to_numpy(), rows["id"].to_numpy()
-        new = np.flatnonzero((np.diff(field) != 0) | (np.diff(value) != 0)) + 1
-        edges = np.concatenate([[0], new, [len(rows)]])
-        out = []
-        for start, end in zip(edges[:-1], edges[1:]):
-            if end - start == 1 and 0 < start and end < len(rows):
-                continue
-            for at in range(start, end, LEAF):
-                own = prints[at:min(at + LEAF, end)]
-                every, some = np.bitwise_and.reduce(own), np.bitwise_or.reduce(own)
-                out.append((field[at], value[at], own[0], ~(every ^ some), every, own.tobytes(),
-                            ids[at:at + len(own)].tobytes()))
-        yield pd.DataFrame(out, columns=["field", "value", "low", "mask", "pattern", "prints", "ids"])
+        if held is None:
+            held, spread = rows[:0], rows["value"].iloc[0]
+        rows = pd.concat([held, rows], ignore_index=True)
+        values = rows["value"].to_numpy()
+        first, last = np.searchsorted(values, spread, "right"), np.searchsorted(values, values[-1])
+        first = min(first, last)
+        out = [_block(rows[:first], spread)] if first else []
+        again = np.diff(values[first:last], prepend=-1, append=-1) == 0
+        partnered = rows[first:last][again[1:] | again[:-1]]
+        out += [_block(part, None) for _, part in partnered.groupby(partnered["value"].to_numpy() >> _FIELD_SHIFT)]
+        held = rows[last:]
+        if len(held) >= BLOCK:
+            spread = values[-1]
+            out.append(_block(held, spread))
+            held = held[:0]
+        yield pd.DataFrame(out, columns=names).astype({"value": "Int64"})
+    if held is not None and len(held):
+        yield pd.DataFrame([_block(held, held["value"].iloc[0])], columns=names)
 
 
 def _linked(max_bits: int):
-    """Compare the members of each pair of leaves; give the links as spanning stars."""
+    """Search each block's tree for the fingerprints of the other one; give the links as spanning stars."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = []
-            sizes = [(len(a) // 8, len(b) // 8) for a, b in zip(rows["prints_a"], rows["prints_b"])]
-            at = 0
-            while at < len(rows):
-                end, pairs = at, 0
-                while end < len(rows) and (end == at or pairs + sizes[end][0] * sizes[end][1] <= _ROWS):
-                    pairs += sizes[end][0] * sizes[end][1]
-                    end += 1
-                part = rows.iloc[at:end]
-                n, m = np.array(sizes[at:end]).T
-                row = np.repeat(np.arange(end - at), n * m)
-                inner = np.arange(pairs) - np.repeat(np.cumsum(n * m) - n * m, n * m)
-                left = (np.cumsum(n) - n)[row] + inner // m[row]
-                right = (np.cumsum(m) - m)[row] + inner % m[row]
-                a, b = (np.frombuffer(b"".join(part[c]), np.int64) for c in ("prints_a", "prints_b"))
-                near = np.bitwise_count((a[left] ^ b[right]).view(np.uint64)) <= max_bits
-                a, b = (np.frombuffer(b"".join(part[c]), np.int64) for c in ("ids_a", "ids_b"))
-                a, b = a[left[near]], b[right[near]]
-                found.append(spanning_stars(a[a != b], b[a != b]))
-                at = end
-            if found:
-                yield pd.concat(found)
+            for columns in zip(*[rows[c] for c in ("prints_a", "ids_a", "prints_b", "ids_b")]):
+                wanted, ids, prints, others = (np.frombuffer(c, np.int64) for c in columns)
+                for who, node in search(gray_tree(prints.view(_U)), wanted.view(_U), max_bits):
+                    a, b = ids[who], others[node]
+                    if (a != b).any():
+                        yield spanning_stars(a[a != b], b[a != b])
     return run
 
 
@@ -131,26 +174,23 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits < len(FIELDS):
         raise ValueError(f"max_bits must be 0 to {len(FIELDS) - 1}, not {max_bits}")
-    spark = prints.sparkSession
-    turned = [F.struct(F.lit(k).alias("field"), F.lit(width).alias("width"), _gray_rank(
-        F.shiftleft("fingerprint", first).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - first))
-        if first else F.col("fingerprint")).alias("rank")) for k, (first, width) in enumerate(FIELDS)]
-    keyed = prints.select("id", "fingerprint", F.explode(F.array(*turned)).alias("t")).select(
-        "id", "fingerprint", "t.field", "t.rank",
-        F.expr("shiftrightunsigned(t.rank, 64 - t.width)").alias("value"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["field", "value", "rank"]
-    leaves = stored(keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(
-        _leaves, "field int, value long, low long, mask long, pattern long, prints binary, ids binary"),
-        "simhash-leaves")
-    a, b = (leaves.select("field", "value", *[F.col(c).alias(f"{c}_{side}") for c in
-                                              ("low", "mask", "pattern", "prints", "ids")])
-            for side in "ab")
+    turned = [F.struct((F.shiftleft("fingerprint", first).bitwiseOR(
+        F.shiftrightunsigned("fingerprint", 64 - first)) if first else F.col("fingerprint")).alias("turned"),
+        F.lit(k).cast("long").alias("field"), F.lit(64 - width).alias("rest")) for k, (first, width) in enumerate(FIELDS)]
+    ranked = prints.select("id", F.explode(F.array(*turned)).alias("t")).select(
+        "id", "t.*", _gray_rank(F.col("t.turned")).alias("rank")).select(
+        "id", "turned", "rank", (F.shiftleft("field", _FIELD_SHIFT) + F.expr("shiftrightunsigned(rank, rest)")).alias("value"))
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored(ranked.repartitionByRange(parts, "value", "rank").sortWithinPartitions("value", "rank").mapInPandas(
+        _blocks, "value long, low long, mask long, pattern long, prints binary, ids binary"), "simhash-blocks")
+    a, b = (blocks.where("value is not null").select("value", *[F.col(c).alias(f"{c}_{side}") for c in (
+        "low", "mask", "pattern", "prints", "ids")]) for side in "ab")
     apart = F.bit_count(F.col("pattern_a").bitwiseXOR(F.col("pattern_b"))
                         .bitwiseAND(F.col("mask_a")).bitwiseAND(F.col("mask_b")))
-    pairs = a.join(b, ["field", "value"]).where((F.col("low_a") <= F.col("low_b")) & (apart <= max_bits))
-    return pairs.select("prints_a", "prints_b", "ids_a", "ids_b").mapInPandas(
-        _linked(max_bits), "id long, root long")
+    sides = ["prints_a", "ids_a", "prints_b", "ids_b"]
+    across = a.join(b, "value").where((F.col("low_a") < F.col("low_b")) & (apart <= max_bits)).select(sides)
+    within = blocks.select("prints", "ids", "prints", "ids").toDF(*sides)
+    return within.union(across).mapInPandas(_linked(max_bits), "id long, root long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

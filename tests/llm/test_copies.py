@@ -92,3 +92,37 @@ def test_components_of_a_long_chain_and_no_links(spark):
     chain = spark.createDataFrame([(k + 1, k) for k in range(300)], "id long, root long").repartition(7)
     assert {tuple(r) for r in components(chain).collect()} == {(k, 0) for k in range(1, 301)}
     assert components(chain.limit(0)).count() == 0
+
+
+def test_a_gray_tree_finds_what_comparing_all_finds():
+    draw = np.random.default_rng(9)
+    for count in (1, 2, 5, 300):
+        near = draw.integers(0, 1 << 20, count, dtype=np.uint64) & draw.integers(0, 1 << 20, count, dtype=np.uint64)
+        prints = np.unique(near | (draw.integers(0, 3, count, dtype=np.uint64) << np.uint64(60)))
+        pairs = {(a, b) for who, node in simhash.search(simhash.gray_tree(prints), prints, 2)
+                 for a, b in zip(who.tolist(), node.tolist())}
+        assert pairs == {(a, b) for a, x in enumerate(prints.tolist()) for b, y in enumerate(prints.tolist())
+                         if (x ^ y).bit_count() <= 2 and x >> 43 == y >> 43}
+
+
+def test_a_field_value_spread_over_blocks_loses_no_link(spark):
+    """A third of the fingerprints share a field, over several tasks and blocks."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3000")
+    try:
+        draw = np.random.default_rng(10)
+        same = (draw.integers(0, 1 << 22, 9500) | (5 << 43)).tolist()  # more than one block holds
+        prints = sorted({*same, *draw.integers(0, 1 << 62, 19_000).tolist()})
+        rows = spark.createDataFrame(list(enumerate(prints)), "id long, fingerprint long")
+        got = dict(components(simhash.near_links(rows)).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    root = list(range(len(prints)))
+    each = np.array(prints)
+    links = [(a, b) for a in root for b in np.flatnonzero(np.bitwise_count(each[:a] ^ each[a]) <= 2).tolist()]
+    for _ in prints:
+        before = root[:]
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    assert got == {k: r for k, r in enumerate(root) if r != k}
