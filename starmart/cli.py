@@ -15,10 +15,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from starmart.plans import jobs
-from starmart.session import use_utc
+from starmart.session import new_run_dir, use_utc
 from starmart.sinks.tables import TableStore
 from starmart.schemas import RECORD_ARRIVAL
-from starmart.sources.raw_files import read_catalog, read_csv_log, read_log
+from starmart.sources.raw_files import read_catalog, read_csv_log, read_log, split_refused
 from starmart.sources.tables import event_csv_rows, listen_events, song_records
 
 JOBS = ("run_from_files", "run_upsert", "run_serving", "run_warehouse", "run_lake", "run_hourly",
@@ -64,11 +64,9 @@ def run(spark: SparkSession, job: str, tables: str | None, root: str, log_dir: s
 def run_raw(spark: SparkSession, job: str, root: str, songs_dir: str | None, log_dir: str | None,
             csv_dir: str | None):
     """Run one batch job on raw files; refused lines are stored under ``root``."""
-    read = ([read_csv_log(spark, csv_dir)] if job == "run_serving"
-            else [read_catalog(spark, songs_dir), read_log(spark, log_dir)])
-    for _, refused in read:
-        refused.write.mode("append").parquet(f"{root}/refused")
-    rows = [r for r, _ in read]
+    parsed = ([read_csv_log(spark, csv_dir)] if job == "run_serving"
+              else [read_catalog(spark, songs_dir), read_log(spark, log_dir)])
+    rows = [split_refused(lines, f"{new_run_dir(spark, 'raw')}/rows", f"{root}/refused") for lines in parsed]
     if job == "run_serving":
         return jobs.run_serving(spark, *rows, TableStore(spark, root), f"{root}/play_extract")
     if job == "run_lake":

@@ -31,7 +31,7 @@ from starmart.sinks.storage import made_here
 from starmart.sinks.tables import TableStore
 from starmart.session import new_run_dir, use_utc
 from starmart.sources.json_files import scan_json_files, stage_json_auto
-from starmart.sources.raw_files import read_catalog, read_csv_log, read_log
+from starmart.sources.raw_files import read_catalog, read_csv_log, read_log, split_refused
 from starmart.sources.tables import event_csv_rows, listen_events, song_records
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
@@ -209,13 +209,9 @@ def run_from_files(spark: SparkSession, song_dir: str, log_dir: str, csv_dir: st
     ``root/refused`` with their file and line number.
     """
     use_utc(spark)
-    parts = {"records": read_catalog(spark, song_dir), "events": read_log(spark, log_dir, paths),
-             "csv_rows": read_csv_log(spark, csv_dir)}
-    raw = {}
-    for name, (rows, refused) in parts.items():
-        rows.write.mode("errorifexists").parquet(f"{root}/raw/{name}")
-        refused.write.mode("append").parquet(f"{root}/refused")
-        raw[name] = spark.read.schema(rows.schema).parquet(f"{root}/raw/{name}")
+    parsed = {"records": read_catalog(spark, song_dir), "events": read_log(spark, log_dir, paths),
+              "csv_rows": read_csv_log(spark, csv_dir)}
+    raw = {name: split_refused(lines, f"{root}/raw/{name}", f"{root}/refused") for name, lines in parsed.items()}
     records, events = raw["records"], raw["events"]
     stores = {job: TableStore(spark, f"{root}/{job}") for job in ("upsert", "serving", "warehouse", "hourly")}
     reports = {

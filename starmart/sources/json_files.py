@@ -103,6 +103,13 @@ def _path_value(v: Column, path: str, data_type: DataType | str, column: str) ->
     return F.try_variant_get(v, path, t)
 
 
+def path_values(parsed: Column, paths: list[tuple[int, str, str]], schema: StructType) -> list[Column]:
+    """The staging columns of ``schema``, each from its path in a line parsed by ``parsed_list``."""
+    path_of = {column: path for _, path, column in paths}
+    return [_path_value(parsed, f"$[0]{path_of[f.name].removeprefix('$')}", f.dataType, f.name).alias(f.name)
+            for f in schema.fields]
+
+
 def stage_json_paths(lines: DataFrame, paths: list[tuple[int, str, str]],
                      schema: StructType, line: str = "line",
                      where: tuple[str, ...] = ("source_file", "line_no"),
@@ -116,15 +123,12 @@ def stage_json_paths(lines: DataFrame, paths: list[tuple[int, str, str]],
     (of ``where``, or the line) go along unchanged.  Returns
     (staged rows, quarantine of blank or malformed lines with file and line).
     """
-    ordered = sorted(paths)
-    types = {f.name: f.dataType for f in schema.fields}
     parsed = lines.select(*where, F.col(line).alias("_line"), parsed_list(F.col(line)).alias("_v"))
     good = is_object(F.col("_line"), F.col("_v"))
     staged = parsed.where(good).withColumnRenamed("_line", line).select(
-        *keep, *[_path_value(F.col("_v"), f"$[0]{p.removeprefix('$')}", types[c], c).alias(c)
-          for _, p, c in ordered])
+        *keep, *path_values(F.col("_v"), paths, schema))
     quarantine = parsed.where(~good).select(*where, F.col("_line").alias("line"))
-    return staged.select(*keep, *schema.fieldNames()), quarantine
+    return staged, quarantine
 
 
 def stage_json_auto(records: DataFrame, schema: StructType = STAGING_SONGS) -> DataFrame:

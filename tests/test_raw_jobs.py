@@ -8,7 +8,8 @@ import pytest
 from starmart import cli
 from starmart.schemas import CSV_FIELDS
 from starmart.session import new_run_dir
-from starmart.sources.raw_files import numbered_lines
+from starmart.sources.raw_files import numbered_lines, read_catalog, read_csv_log, read_log
+from tests.test_plans import plan_text
 from tests.test_sources_streaming import _event, _write
 
 SONG = {"song_id": "S1", "title": "Tide", "artist_id": "A1", "artist_name": "Blue", "artist_location": "",
@@ -69,3 +70,12 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark):
         assert {r["line_no"]: r["line"] for r in got.collect()} == dict(enumerate(lines, 1))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_text_is_never_shuffled_and_parsed_in_one_scan(spark, inbox, capsys):
+    for read, folder in ((read_catalog, "song_data"), (read_log, "log_data"), (read_csv_log, "event_data")):
+        text = plan_text(read(spark, f"{inbox}/{folder}"), capsys)
+        shuffled = [part.split("\n\n")[0] for part in text.split(") Exchange\n")[1:]]
+        assert shuffled and not any("value#" in part or "line#" in part for part in shuffled)
+        assert "SortMergeJoin" not in text
+        assert text.count(") Scan text") == 2  # one counts the lines of each split, the other parses
