@@ -11,6 +11,8 @@ from starmart.session import new_run_dir
 # Spark 4.1 and later delete a query's shuffle files at its end; earlier ones ignore it
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 ROW_KEY = "row_key"
 _ROW_BITS = 40  # a row key is its file's number above this many bits of the row's place in the file
 
@@ -19,6 +21,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def batch_by_size(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of about 8 MB: Spark's 10,000 rows may be any size when texts are long."""
+    spark.conf.set(BATCH_BYTES, str(8 << 20))
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a fresh folder of the cluster's shared storage and read them back.
 
@@ -49,6 +56,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     follows from where a row stands in its Parquet file, so reading the files again
     gives the same keys.  Rows that don't come from such files are stored first.
     """
+    batch_by_size(docs.sparkSession)
     try:
         at = docs.metadataColumn("_metadata")
         placed = docs.select(at["file_path"].alias("path"), at["row_index"].alias("place"), whole_row(docs).alias("doc"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_conv
-from starmart.llm.corpus import read_documents, whole_row
+from starmart.llm.corpus import batch_by_size, read_documents, whole_row
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 500  # labelled documents to learn from, about, for each language
@@ -94,5 +94,6 @@ def identify_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised with a score of at least ``MIN_SCORE``."""
+    batch_by_size(spark)
     judged = docs.select(whole_row(docs).alias("doc"), language_of("text", *learn(docs)).alias("p"))
     return judged.where((F.col("p.lang_pred") != UNKNOWN) & (F.col("p.score") >= MIN_SCORE)).select("doc.*")
