@@ -39,6 +39,39 @@ def prefix_intervals(shared: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((length, first))
 
 
+def _in_order(texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
+    """The sorted order of ``texts``, and the common-prefix lengths of neighbours in it."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    return np.array(order), [common_prefix(texts[a], texts[b]) for a, b in zip(order, order[1:])]
+
+
+def maximal_repeats(before: list[bytes], after: list[bytes], least: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """(variants, left, right) of every maximal repeat of ``least`` bytes or more across the anchor.
+
+    The repeat has ``left`` bytes before the anchor and ``right`` after it, and
+    ``variants`` are all that have it.  It is maximal: on neither side do all of
+    them go on with the same byte.  Each interval of common right parts is scanned
+    once more by common left parts; a set of variants that shares more on the
+    right belongs to an interval further in.
+    """
+    order, right = _in_order(after)
+    by_left, left = _in_order([x[::-1] for x in before])
+    place, rank = np.argsort(order), np.argsort(by_left)
+    ends = {depth: np.flatnonzero(np.array(right) == depth) for depth in set(right)}
+    most, left = max(map(len, before)), np.array([*left, 0])
+    for depth, first, last in prefix_intervals(right):
+        if depth + most < least:
+            continue
+        ranks = np.sort(rank[order[first:last + 1]])
+        shared = np.minimum.reduceat(left, ranks)[:-1]  # of neighbours in left order
+        for reach, a, b in prefix_intervals(shared.tolist()):
+            if reach + depth >= least:
+                variants = by_left[ranks[a:b + 1]]
+                low, high = place[variants].min(), place[variants].max()
+                if np.searchsorted(ends[depth], low) < np.searchsorted(ends[depth], high):
+                    yield variants, reach, depth
+
+
 def repeat_groups(before: list[bytes], after: list[bytes], least: int
                   ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Groups of variants that share at least ``least`` bytes across their anchor.

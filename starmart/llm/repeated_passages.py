@@ -13,6 +13,9 @@ anchors, whatever surrounds them, and each window belongs to exactly one.
    maximal repeats among them (``repeat_tree``).
 3. An anchor block with more than ``MOST_VARIANTS`` different surroundings isn't
    gathered in one place: its windows are counted one by one instead.
+
+``remove_repeats`` cuts the repeats out; ``shared_passages`` lists them, each with
+every place where it stands.
 """
 
 from __future__ import annotations
@@ -23,11 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import ROW_KEY, keyed, read_documents, stored
-from starmart.llm.repeat_tree import repeat_groups
+from starmart.llm.repeat_tree import maximal_repeats, repeat_groups
 
 LEAST_BYTES = 400
 BLOCK = 64  # bytes of an anchor, a power of two
@@ -99,9 +102,9 @@ def _surroundings(least: int):
             out = []
             for text, wanted in zip(rows["text"], rows["wanted"]):
                 data = text.encode("utf-8", "surrogatepass")
-                out += [(w["block"], w["around"], w["variants"], data[w["first"]:w["at"]],
+                out += [(w["block"], w["around"], w["variants"], w["copies"], data[w["first"]:w["at"]],
                          data[w["at"]:w["last"] + least]) for w in wanted]
-            yield pd.DataFrame(out, columns=["block", "around", "variants", "before", "after"])
+            yield pd.DataFrame(out, columns=["block", "around", "variants", "copies", "before", "after"])
     return run
 
 
@@ -123,6 +126,20 @@ def _compared(least: int):
     return run
 
 
+def _grouped(least: int):
+    """The maximal repeats of each block: one row for each variant that has the repeat."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for block, part in rows.groupby("block"):
+            part = part.loc[part.index.repeat(part["copies"].clip(upper=2))]  # two copies stand for any number
+            around = part["around"].to_numpy()
+            for who, left, right in maximal_repeats(part["before"].tolist(), part["after"].tolist(), least):
+                members = np.unique(around[who])
+                out += [(block, a, members[0], left, right) for a in members]
+        return pd.DataFrame(out, columns=["block", "around", "named", "left", "right"])
+    return run
+
+
 def _windows(least: int):
     """Every window of each variant, as a hash and its distance before the anchor."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,14 +153,24 @@ def _windows(least: int):
     return run
 
 
+def _by_block(variants: DataFrame) -> GroupedData:
+    """Variants of blocks that can be compared in one place, whole blocks together."""
+    few = variants.where(f"variants <= {MOST_VARIANTS}")
+    groups = few.count() // VARIANTS_PER_TASK_GROUP + 1
+    return few.groupBy(F.pmod(F.xxhash64("block"), F.lit(groups)))
+
+
+def _counted_windows(variants: DataFrame, least: int) -> DataFrame:
+    """(window, block, around, ahead) of the other blocks."""
+    many = variants.where(f"variants > {MOST_VARIANTS}")
+    return stored(many.mapInPandas(_windows(least), "window binary, block long, around long, ahead long"),
+                  "passage-windows")
+
+
 def _repeated_parts(variants: DataFrame, least: int) -> DataFrame:
     """(block, around, left, right): bytes before and after the anchor that are repeated."""
-    few, many = (variants.where(f"variants {sign} {MOST_VARIANTS}") for sign in ("<=", ">"))
-    groups = few.count() // VARIANTS_PER_TASK_GROUP + 1
-    compared = few.groupBy(F.pmod(F.xxhash64("block"), F.lit(groups))).applyInPandas(
-        _compared(least), "block long, around long, left long, right long")
-    windows = stored(many.mapInPandas(_windows(least), "window binary, block long, around long, ahead long"),
-                     "passage-windows")
+    compared = _by_block(variants).applyInPandas(_compared(least), "block long, around long, left long, right long")
+    windows = _counted_windows(variants, least)
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     counted = windows.join(again, "window").groupBy("block", "around").agg(
         F.max("ahead").alias("left"), (F.lit(least) - F.min("ahead")).alias("right"))
@@ -169,8 +196,8 @@ def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text", "n_removed", "n_spans", "kept_sha256"])
 
 
-def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
-    """(doc_id, start, end) of repeated bytes; spans may overlap.  ``docs`` has no nulls."""
+def _anchored(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All anchors of ``docs``, their different surroundings, and the text of those that differ around one block."""
     listed = stored(docs.mapInPandas(
         _listed(least), "doc_id long, block long, around long, at long, first long, last long"), "anchors")
     kinds = stored(listed.groupBy("block", "around").agg(
@@ -178,20 +205,59 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         "anchor-kinds")
     blocks = kinds.groupBy("block").agg(F.count(F.lit(1)).alias("variants"))
     wanted = kinds.join(blocks.where("variants > 1"), "block").groupBy("one.doc_id").agg(F.collect_list(
-        F.struct("block", "around", "variants", "one.at", "one.first", "one.last")).alias("wanted"))
+        F.struct("block", "around", "variants", "copies", "one.at", "one.first", "one.last")).alias("wanted"))
     variants = stored(docs.join(wanted, "doc_id").select("text", "wanted").mapInPandas(
-        _surroundings(least), "block long, around long, variants long, before binary, after binary"),
+        _surroundings(least), "block long, around long, variants long, copies long, before binary, after binary"),
         "anchor-variants")
-    parts = _repeated_parts(variants, least)
-    copies = kinds.where("copies > 1").select(
+    return listed, kinds, variants
+
+
+def _whole_repeats(kinds: DataFrame, least: int) -> DataFrame:
+    """(block, around, left, right) of surroundings that come back whole."""
+    return kinds.where("copies > 1").select(
         "block", "around", (F.col("one.at") - F.col("one.first")).alias("left"),
         (F.col("one.last") + least - F.col("one.at")).alias("right"))
-    reach = stored(parts.unionByName(copies).groupBy("block", "around").agg(
+
+
+def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
+    """(doc_id, start, end) of repeated bytes; spans may overlap.  ``docs`` has no nulls."""
+    listed, kinds, variants = _anchored(docs, least)
+    parts = _repeated_parts(variants, least)
+    reach = stored(parts.unionByName(_whole_repeats(kinds, least)).groupBy("block", "around").agg(
         F.max("left").alias("left"), F.max("right").alias("right")), "repeated-parts")
     return listed.join(reach, ["block", "around"]).select(
         "doc_id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
 
 
+def shared_passages(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
+    """``passage``, ``doc_id``, ``start``, ``end``: repeated passages, each with all places where it stands.
+
+    Rows with one ``passage`` have the same bytes, and no other place of the corpus
+    has them.  A passage is as long as all its places agree, but ends with the
+    surroundings of its anchor: longer ones come as several that overlap.  Around an
+    anchor block with more than ``MOST_VARIANTS`` surroundings, passages are the
+    repeated windows of ``least`` bytes.  Together they cover what ``remove_repeats``
+    removes.  In a text of more than 4 MB, a passage across the end of such a part is
+    listed as its two sides.  Rows without a ``doc_id`` or text have none.
+    """
+    listed, kinds, variants = _anchored(
+        docs.where("doc_id is not null and text is not null").select("doc_id", "text"), least)
+    name = F.md5(F.concat_ws(" ", "block", "named", "left", "right"))
+    sides = ["block", "around", "left", "right"]
+    grouped = _by_block(variants).applyInPandas(
+        _grouped(least), "block long, around long, named long, left long, right long").select(
+        name.alias("passage"), *sides)
+    alone = _whole_repeats(kinds, least).join(variants.select("block").distinct(), "block", "left_anti").withColumn(
+        "named", F.col("around")).select(name.alias("passage"), *sides)
+    windows = _counted_windows(variants, least).join(kinds.select("block", "around", "copies"), ["block", "around"])
+    again = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    counted = windows.join(again, "window").select(
+        F.lower(F.hex("window")).alias("passage"), "block", "around", F.col("ahead").alias("left"),
+        (F.lit(least) - F.col("ahead")).alias("right"))
+    return listed.join(grouped.unionByName(alone).unionByName(counted), ["block", "around"]).select(
+        "passage", "doc_id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
+
+
 def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     """``doc`` (the columns of ``docs``) and ``cut``: what is left of the text, and what went.
 

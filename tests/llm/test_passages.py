@@ -1,13 +1,14 @@
 """Repeated passages by bytes and by words against brute-force versions."""
 
 import hashlib
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from starmart.llm import repeated_passages
 from starmart.llm.block_anchors import WINDOW, remove_known_passages
-from starmart.llm.repeat_tree import prefix_intervals
+from starmart.llm.repeat_tree import maximal_repeats, prefix_intervals
 from tests.llm.rows import documents, odd_texts
 
 
@@ -38,6 +39,55 @@ def test_repeated_bytes(spark, monkeypatch, most_variants, least):
     assert {r[0]: tuple(r)[1:] for r in got} == want
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_maximal_repeats_equal_those_of_all_lengths(seed):
+    draw = random.Random(seed)
+    before, after = ([bytes(draw.choices(b"ab", k=draw.randint(0, 5))) for _ in range(9)] for _ in range(2))
+    found = defaultdict(list)
+    for left in range(6):
+        for right in range(6):
+            same = defaultdict(list)
+            for k, (b, a) in enumerate(zip(before, after)):
+                if len(b) >= left and len(a) >= right:
+                    same[b[len(b) - left:], a[:right]].append(k)
+            for who in same.values():
+                found[tuple(who)].append((left, right))
+    want = {(who, *max(sides)) for who, sides in found.items() if len(who) > 1 and sum(max(sides)) >= 4}
+    got = [(tuple(sorted(who.tolist())), left, right) for who, left, right in maximal_repeats(before, after, 4)]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.mark.parametrize("most_variants", [20_000, 1])
+def test_shared_passages_have_all_their_places(spark, monkeypatch, most_variants):
+    monkeypatch.setattr(repeated_passages, "MOST_VARIANTS", most_variants)
+    texts = {k: t for k, t in odd_texts().items() if len(t or "") < 50_000}
+    data, least = {k: (t or "").encode() for k, t in texts.items()}, 70
+    docs = documents(spark, texts, [(None, texts[110])])
+    places = defaultdict(set)
+    for row in repeated_passages.shared_passages(docs, least).collect():
+        assert tuple(row)[1:] not in places[row["passage"]]
+        places[row["passage"]].add(tuple(row)[1:])
+    covered = {k: bytearray(len(b)) for k, b in data.items()}
+    strings = set()
+    for found in places.values():
+        (passage,) = {data[k][start:end] for k, start, end in found}
+        size = len(passage)
+        assert size >= least and len(found) > 1 and passage not in strings
+        strings.add(passage)
+        assert found == {(k, at, at + size) for k, b in data.items() for at in range(len(b) - size + 1)
+                         if b.startswith(passage, at)}
+        for k, start, end in found:
+            covered[k][start:end] = b"\1" * size
+    seen = Counter(b[k:k + least] for b in data.values() for k in range(len(b) - least + 1))
+    for doc_id, b in data.items():
+        gone = bytearray(len(b))
+        for k in range(len(b) - least + 1):
+            if seen[b[k:k + least]] > 1:
+                gone[k:k + least] = b"\1" * least
+        assert covered[doc_id] == gone
+    assert repeated_passages.shared_passages(docs.limit(0)).count() == 0
+
+
 def test_repeated_bytes_of_rows_without_id_and_empty_tables(spark):
     text = odd_texts()[110]
     docs = documents(spark, {1: text}, [(None, text)])
