@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import kneser_ney, language_id, packing, perplexity, quality_rules
+from starmart.llm import byte_conv, kneser_ney, language_id, packing, perplexity, quality_rules
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -23,6 +23,49 @@ def test_languages_are_told_apart_on_texts_never_learned_from(spark, sf_small):
     assert all(0 <= r["score"] <= 1 for _, r in checked)
 
 
+def _network(seed, classes=3):
+    draw = np.random.default_rng(seed)
+    net = byte_conv.Network([draw.normal(0, 0.5, (w, 256, byte_conv.FILTERS)) for w in byte_conv.WIDTHS],
+                            draw.normal(0, 0.5, (byte_conv.FILTERS * len(byte_conv.WIDTHS), classes)),
+                            draw.normal(0, 0.5, classes))
+    return net, draw.integers(97, 103, (5, 12)).astype(np.uint8)
+
+
+def _probabilities(net, window):
+    """The network's answer for one window, one filter and place at a time."""
+    pooled = []
+    for f in net.filters:
+        for k in range(byte_conv.FILTERS):
+            pooled.append(max(0.0, max(sum(f[place, window[at + place], k] for place in range(len(f)))
+                                       for at in range(len(window) - len(f) + 1))))
+    scores = [sum(p * w for p, w in zip(pooled, column)) + b for column, b in zip(net.dense.T, net.bias)]
+    total = sum(math.exp(x) for x in scores)
+    return [math.exp(x) / total for x in scores]
+
+
+def test_network_equals_plain_loops():
+    net, windows = _network(1)
+    assert np.allclose(byte_conv.predict(net, windows), [_probabilities(net, w) for w in windows], atol=1e-5)
+
+
+def test_gradients_equal_measured_slopes():
+    net, windows = _network(2)
+    labels, step = np.array([0, 1, 2, 1, 0]), 1e-6
+
+    def loss():
+        return -np.mean([math.log(_probabilities(net, w)[k]) for w, k in zip(windows, labels)])
+
+    for values, slopes in zip(net.arrays(), byte_conv._gradients(net, windows, labels)):
+        steepest = np.argsort(-np.abs(slopes), axis=None)[:4]
+        for at in [*steepest, 0]:  # byte 0 isn't in the windows: the first weight of a filter has no slope
+            place, found = np.unravel_index(at, values.shape), []
+            for way in (step, -2 * step):
+                values[place] += way
+                found.append(loss())
+            values[place] += step
+            assert slopes[place] == pytest.approx((found[0] - found[1]) / (2 * step), abs=1e-6)
+
+
 def test_texts_without_letters_and_tables_without_labels(spark):
     docs = documents(spark, odd_texts(), [(None, "text without an id")])
     got = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs).collect()}
@@ -57,6 +100,23 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.apply_rules(documents(spark, {})).count() == 0
 
 
+def test_fences_weigh_a_source_by_its_documents(spark):
+    sizes = {"small": 20, "nearly": 199, "just": 201, None: 2000}
+    # each source has evenly spread values, in a range of its own
+    values = {source: [10.0 * k + j / n for j in range(n)] for k, (source, n) in enumerate(sizes.items())}
+    rows = [("en", source, *[v] * len(quality_rules.RATIOS)) for source, all_of in values.items() for v in all_of]
+    got = {r["source"]: r for r in quality_rules.fences(spark.createDataFrame(
+        rows, ["lang", "source", *quality_rules.RATIOS])).collect()}
+    language = np.quantile([v for all_of in values.values() for v in all_of], [0.25, 0.75])
+    for source, all_of in values.items():
+        own = len(all_of) / (len(all_of) + quality_rules.STEADY)
+        low, high = own * np.quantile(all_of, [0.25, 0.75]) + (1 - own) * language
+        for name, (_, least) in quality_rules.RATIOS.items():
+            reach = max(quality_rules.REACH * (high - low), least)
+            assert got[source][f"low_{name}"] == pytest.approx(low - reach, abs=0.3)
+            assert got[source][f"high_{name}"] == pytest.approx(high + reach, abs=0.3)
+
+
 def _reference_model(texts, order):
     """Modified Kneser-Ney over dictionaries, from (half, text); gives P(last word | words before it)."""
     grams = Counter()
