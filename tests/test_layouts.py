@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import serving, warehouse
 from starmart.session import new_run_dir
+from starmart.sinks.files import read_parquet, write_parquet_partitioned
 from starmart.sinks.layout import layout_partition_cluster
 from starmart.sinks.tables import TableStore
 from starmart.sources.tables import listen_events, song_records
@@ -60,3 +61,20 @@ def test_keyed_table_groups_partition_keys(spark, sf_small):
             ranges.append((keys[0], keys[-1]))
     ranges.sort()
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_small_folders_hold_odd_values_and_are_written_directly(spark):
+    """Values made up for the test: ids that a folder name can't hold as they are, or that look like numbers."""
+    ids = ["007", "a/b=c", "50% {x}", "Ωmega", "it's \"so\"", None, "back\\slash", "7"]
+    rows = spark.createDataFrame([(f"S{k}", a, year) for k, a in enumerate(ids) for year in (0, 1999, None)],
+                                 "song_id string, artist_id string, year int")
+    path = new_run_dir(spark, "t-folders")
+    for _ in range(2):
+        write_parquet_partitioned(rows, path, ["year", "artist_id"], ["song_id"])
+    by_spark = f"{path}-plain"
+    rows.write.partitionBy("year", "artist_id").parquet(by_spark)
+    assert {f.rsplit("/", 1)[0].removeprefix(path) for f in _files(path)} == {
+        f.rsplit("/", 1)[0].removeprefix(by_spark) for f in _files(by_spark)}
+    assert sorted(read_parquet(spark, path, rows.schema).collect(), key=str) == sorted(rows.collect(), key=str)
+    # Spark's writer leaves a checksum file beside each file, and sets both files' permissions in processes of their own
+    assert not glob.glob(f"{path}/**/.*.crc", recursive=True, include_hidden=True)
