@@ -1,10 +1,11 @@
 """Stored layouts, checked file by file."""
 
 import glob
+import os
 
 from pyspark.sql import functions as F
 
-from starmart.plans import serving, warehouse
+from starmart.plans import lake, serving, warehouse
 from starmart.session import new_run_dir
 from starmart.sinks.files import read_parquet, write_parquet_partitioned
 from starmart.sinks.layout import layout_partition_cluster
@@ -78,3 +79,18 @@ def test_small_folders_hold_odd_values_and_are_written_directly(spark):
     assert sorted(read_parquet(spark, path, rows.schema).collect(), key=str) == sorted(rows.collect(), key=str)
     # Spark's writer leaves a checksum file beside each file, and sets both files' permissions in processes of their own
     assert not glob.glob(f"{path}/**/.*.crc", recursive=True, include_hidden=True)
+
+
+def test_plays_of_many_songs_take_little_space(spark):
+    """300 made-up plays of a title that 300 songs have."""
+    songs = spark.range(300).select(F.format_string("SO%015d", "id").alias("song_id"), F.lit("Love").alias("title"),
+                                    F.format_string("AR%015d", "id").alias("artist_id"))
+    plays = spark.range(300).select(
+        F.lit("NextSong").alias("page"), F.lit("Love").alias("song"), (F.lit(1767225600000) + F.col("id") * 9999991).alias("ts"),
+        F.col("id").cast("string").alias("userId"), F.lit("free").alias("level"), F.col("id").cast("int").alias("sessionId"),
+        F.sha2(F.col("id").cast("string"), 256).alias("location"), F.sha2(F.col("id").cast("string"), 512).alias("userAgent"))
+    writer = lake.LakeWriter(spark, new_run_dir(spark, "t-fan"))
+    stored = writer.songplays(plays, songs)
+    assert stored.count() == 90_000 == stored.select("songplay_id").distinct().count()
+    size = sum(os.path.getsize(f) for f in _files(f"{writer.root}/songplays"))
+    assert size < 3 * 90_000
