@@ -17,6 +17,7 @@ from starmart import schemas
 from starmart.functions.casts import text_to_integer
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators.as_of import join_as_of
+from starmart.operators.keys import key_serial
 from starmart.operators.relational import filter_plays
 from starmart.plans.upsert import SPLIT_DAY, split_by_file_date
 from starmart.session import new_run_dir, use_utc
@@ -103,20 +104,23 @@ def songs_played_together(events: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` songs sharing most sessions with each song; ties by artist, then song.
 
     Pairs are formed within a session from its distinct songs, once per pair, and
-    counted before they are ranked from both sides.
+    counted before they are ranked from both sides.  There are far more pairs than
+    songs, so a song goes by its number in the order of artist and title until the end.
     """
-    song = F.struct("artist", "song").alias("song")
     heard = (filter_plays(events).where("artist is not null and song is not null")
-             .select("sessionId", song).distinct())
-    a, b = heard.withColumnRenamed("song", "a"), heard.withColumnRenamed("song", "b")
+             .select("sessionId", "artist", "song").distinct())
+    songs = key_serial(heard.select("artist", "song").distinct(), ["artist", "song"], "id")
+    numbered = heard.join(songs, ["artist", "song"]).select("sessionId", "id")
+    a, b = numbered.withColumnRenamed("id", "a"), numbered.withColumnRenamed("id", "b")
     pairs = a.join(b, "sessionId").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")),
                                           F.struct(F.col("b").alias("x"), F.col("a").alias("y")))).alias("p"),
                         "sessions").select("p.*", "sessions")
     order = Window.partitionBy("x").orderBy(F.desc("sessions"), "y")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("x.artist", "x.song", "rank", F.col("y.artist").alias("other_artist"),
-                    F.col("y.song").alias("other_song"), "sessions"))
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    others = songs.select(F.col("id").alias("y"), F.col("artist").alias("other_artist"), F.col("song").alias("other_song"))
+    return best.join(songs.withColumnRenamed("id", "x"), "x").join(others, "y").select(
+        "artist", "song", "rank", "other_artist", "other_song", "sessions")
 
 
 # Queries over the input tables folder.

@@ -1,9 +1,11 @@
 """Physical plans: no Python evaluation, no Cartesian product, no single-partition
 window over data rows, and scans that read only the columns a query needs."""
 
+import re
+
 import pytest
 
-from starmart.plans import hourly, lake, serving, table_queries, upsert, warehouse
+from starmart.plans import hourly, lake, listeners, serving, table_queries, upsert, warehouse
 
 QUERIES = {
     "hourly_songplays": hourly.hourly_songplays_query,
@@ -84,3 +86,9 @@ def test_monthly_ranking_limits_candidates_before_its_shuffle(spark, sf_small, c
     fed_by = [tree[i + 1].strip().lstrip("+-: ").strip() for i in exchanges]
     assert any(child.startswith("WindowGroupLimit") for child in fed_by), fed_by
     assert "BatchEvalPython" not in text and "CartesianProduct" not in text
+
+
+def test_pairs_of_songs_are_shuffled_by_number(spark, sf_small, capsys):
+    """There are far more pairs than songs: artist and title of both sides stay out of their shuffles."""
+    text = plan_text(listeners.songs_played_together_query(spark, sf_small), capsys)
+    assert re.search(r"hashpartitioning\(a#\d+L, b#\d+L, ", text)  # L marks whole numbers
