@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from starmart.plans import hourly, lake, listeners, serving, table_queries, upsert, warehouse
+from starmart.plans import hourly, lake, listeners, misspelled, serving, table_queries, upsert, warehouse
 
 QUERIES = {
     "hourly_songplays": hourly.hourly_songplays_query,
@@ -92,3 +92,9 @@ def test_pairs_of_songs_are_shuffled_by_number(spark, sf_small, capsys):
     """There are far more pairs than songs: artist and title of both sides stay out of their shuffles."""
     text = plan_text(listeners.songs_played_together_query(spark, sf_small), capsys)
     assert re.search(r"hashpartitioning\(a#\d+L, b#\d+L, ", text)  # L marks whole numbers
+
+
+def test_parts_of_titles_are_joined_by_hash(spark, sf_small, capsys):
+    """A text is sent once for each of its parts, which go by a number."""
+    text = plan_text(misspelled.misspelled_titles_query(spark, sf_small), capsys)
+    assert re.search(r"keys \[1\]: \[key#\d+L\]", text)
