@@ -94,3 +94,17 @@ def test_plays_of_many_songs_take_little_space(spark):
     assert stored.count() == 90_000 == stored.select("songplay_id").distinct().count()
     size = sum(os.path.getsize(f) for f in _files(f"{writer.root}/songplays"))
     assert size < 3 * 90_000
+
+
+def test_many_small_folders_are_read_by_few_tasks(spark):
+    path = new_run_dir(spark, "small-folders")
+    rows = spark.range(1200).selectExpr(
+        "id", "if(id % 7 = 0, null, id / 4) AS part", "cast(id % 3 AS int) AS year",
+        "if(id % 11 = 0, null, concat('0', id % 150, ' %/=é')) AS place", "timestamp_millis(id) AS at")
+    write_parquet_partitioned(rows, path, ["year", "place"], ["id"])
+    back = read_parquet(spark, path, rows.schema, ["year", "place"])
+    assert back.schema.simpleString() == rows.schema.simpleString()
+    assert back.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(back.collect(), key=lambda r: r.id) == rows.collect()
+    assert back.exceptAll(read_parquet(spark, path, rows.schema)).isEmpty()
+    assert read_parquet(spark, path, rows.schema, ["year", "place"]).where("year = 1").count() == 400
