@@ -9,7 +9,10 @@ shuffle partition of the play side, and the rows must equal a nested-loop join.
 from collections import Counter
 from contextlib import contextmanager
 
-from starmart.operators.joins import join_title_artist
+from pyspark.sql import functions as F
+
+from starmart.operators import joins
+from starmart.operators.joins import join_title, join_title_artist
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,3 +70,17 @@ def test_hot_song_partition_is_split_and_rows_are_whole(spark, capsys):
                    if s is not None and a is not None and s == r[0] and a == r[1])
     assert sum(want.values()) == 2000 + 1900
     assert got == want
+
+
+def test_pairs_of_a_hit_title_are_made_by_several_tasks(spark, monkeypatch):
+    plays_rows, record_rows = made_up_plays(), made_up_records()
+    plays = spark.createDataFrame(plays_rows + plays_rows[:5], "play_id int, song string, artist string")
+    songs = spark.createDataFrame([(r[0], r[2]) for r in record_rows], "title string, song_id string")
+    monkeypatch.setattr(joins, "PAIRS_PER_SHARE", 100, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        df = join_title(plays, songs, keep=["song_id"])
+        tasks = df.where("song = 'Hit'").select(F.spark_partition_id()).distinct().count()
+        got = Counter(tuple(r) for r in df.collect())
+    assert tasks > 3
+    assert got == Counter((p, s, a, r[2]) for p, s, a in plays_rows + plays_rows[:5] for r in record_rows
+                          if s is not None and s == r[0])
