@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from starmart import session
 from starmart.plans import hourly, lake, listeners, misspelled, serving, table_queries, upsert, warehouse
+from starmart.session import FIRST_PARTITIONS
 
 QUERIES = {
     "hourly_songplays": hourly.hourly_songplays_query,
@@ -98,3 +100,17 @@ def test_parts_of_titles_are_joined_by_hash(spark, sf_small, capsys):
     """A text is sent once for each of its parts, which go by a number."""
     text = plan_text(misspelled.misspelled_titles_query(spark, sf_small), capsys)
     assert re.search(r"keys \[1\]: \[key#\d+L\]", text)
+
+
+def test_larger_inputs_have_more_tasks(spark, sf_small, monkeypatch, capsys):
+    """What one task holds must not grow with the input: here the small tables count as large ones."""
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 1000, raising=False)
+    before = spark.conf.get(FIRST_PARTITIONS, None)
+    try:
+        table_queries.distinct_rows_query(spark, sf_small).explain()
+        shuffled = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    finally:
+        spark.conf.unset(FIRST_PARTITIONS)
+        if before is not None:
+            spark.conf.set(FIRST_PARTITIONS, before)
+    assert shuffled and int(shuffled[0]) > 8
