@@ -6,6 +6,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ END_ID = 2
 _DOCS_AT_ONCE = 200
 VOCABULARY = "word_bpe_49k.json"
 KNOWN_WORDS = 2_000_000  # words whose ids a worker process remembers
+BREAK = "\0"  # between words that are encoded together
+WORDS_TOGETHER = 200
 _ENCODERS: dict[str, WordEncoder] = {}  # of this worker process, by vocabulary file
 
 
@@ -36,6 +39,7 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.break_ids = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; new words of all of them are encoded together."""
@@ -43,13 +47,29 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(list(set(chain.from_iterable(split)).difference(known)))
         for words in split:
             yield np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of ``new`` words, many of which are encoded as one text.
+
+        A break stands between them, whose only id no word without that character has.
+        """
+        size = WORDS_TOGETHER if len(self.break_ids) == 1 else 1
+        alone = [w for w in new if BREAK.encode() in w] if size > 1 else []
+        if alone:
+            new = [w for w in new if BREAK.encode() not in w]
+        groups = [new[at:at + size] for at in range(0, len(new), size)] + [[w] for w in alone]
+        for words, found in zip(groups, self.tokenizer.encode_batch_fast(
+                [f" {BREAK} ".join([w.decode("utf-8", "replace") for w in words]) for words in groups],
+                add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.break_ids[0]).tolist() if len(words) > 1 else []
+            data = ids.tobytes()
+            for word, first, end in zip(words, [0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True):
+                self.known[word] = data[4 * first:4 * end]
+
     @staticmethod
     def _words(data: bytes) -> list[bytes]:
         """ASCII letters in lower case, as the vocabulary has them, but for the names of special tokens."""

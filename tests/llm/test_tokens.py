@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from starmart.llm.piece_lattice import SPACE, PieceLattice
 from starmart.llm.plane_files import PlaneReader, PlaneWriter
 from starmart.llm.sampled_pieces import MODEL, sample_pieces
-from starmart.llm.token_files import VOCABULARY, read_token_files, write_token_files
+from starmart.llm.token_files import VOCABULARY, WordEncoder, read_token_files, write_token_files
 from starmart.session import new_run_dir
 from tests.llm.rows import documents, odd_texts
 
@@ -52,6 +52,24 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert {r["doc_id"]: tuple(r) for r in read_token_files(files, folder).collect()} == want
 
 
+def test_new_words_are_encoded_together():
+    """1,000 words made up for the test, and some that hold the character put between them."""
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    words = WordEncoder(vocabulary(VOCABULARY))
+    tokenizer, words.tokenizer = words.tokenizer, Counting(words.tokenizer)
+    texts = [" ".join(f"wörd{k}'s" for k in range(1000)), "a\0b \0 \0\0 c", "\0", "", "wörd1's  c"]
+    assert [ids.tolist() for ids in words.encode(texts)] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert words.tokenizer.texts < 20
+
+
 def test_token_files_of_an_empty_table(spark):
     folder = new_run_dir(spark, "t-ids")
     files = write_token_files(documents(spark, {}), folder, vocabulary(VOCABULARY))
