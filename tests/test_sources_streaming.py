@@ -11,11 +11,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.operators.joins import lookup_first_match
 from starmart.plans import serving
 from starmart.schemas import CSV_FIELDS, EVENT_COLUMNS
+from starmart.session import BROADCAST_LIMITS
 from starmart.sinks.files import read_csv_quoted, write_csv_quoted
 from starmart.sources.csv_files import scan_csv_dir
 from starmart.sources.json_files import (scan_json_schema, scan_json_tree, stage_json_paths)
+from starmart.streaming import incremental
 from starmart.streaming.incremental import (UpsertState, incremental_load, load_batch,
                                            upsert_report)
 from starmart.streaming.serving import incremental_serving
@@ -139,6 +142,28 @@ def test_incremental_load_restart_and_replay(spark):
     assert again == counts
 
 
+def test_no_batch_of_a_load_broadcasts_the_catalog(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="starmart-inc-")
+    catalog = spark.createDataFrame(
+        [("song_data/a.json", 1, "S1", "Tide", "A1", "Blue", "", None, None, 200.5, 0, 1)],
+        schemas.INPUT_SCHEMAS["song_records"])
+    names = [f"2026/01/2026-01-0{day}-events-00.json" for day in (5, 6)]
+    _log_files(f"{base}/inbox", {n: [_event(1, 10, k, 1767600000000 + k)] for k, n in enumerate(names)})
+    plans = []
+
+    def load_and_note(state, lookup, events, batch_id):
+        load_batch(state, lookup, events, batch_id)
+        matched = lookup_first_match(events, lookup)
+        assert [r["song_id"] for r in matched.collect()] == ["S1"]
+        plans.append(matched._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(incremental, "load_batch", load_and_note)
+    limits = [spark.conf.get(key, None) for key in BROADCAST_LIMITS]
+    incremental_load(spark, f"{base}/inbox", catalog, f"{base}/tables", f"{base}/ck", 1, "*/*/*.json")
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+    assert [spark.conf.get(key, None) for key in BROADCAST_LIMITS] == limits
+
+
 def test_incremental_serving_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="starmart-isv-")
     header = ",".join(CSV_FIELDS)
